@@ -16,10 +16,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An optional minus sign followed by ASCII digits and nothing else.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# An optional minus sign followed by ASCII digits and nothing else
+# (\z: the very end; Java's $ would also match before a final CR or LF).
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Leading or trailing spaces, tabs and carriage returns.
-BLANKS_PATTERN = r"^[ \t\r]+|[ \t\r]+$"
+BLANKS_PATTERN = r"^[ \t\r]+|[ \t\r]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -92,10 +92,24 @@ def symmetric_edges(edges: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that keeps the output partitioning; used for
+    tables prepared once (the edge tables)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write a loop state as Parquet under the checkpoint folder and read it
+    back.  Unlike ``checkpoint()``, the re-read table's size estimate comes
+    from its files, so estimates cannot compound from round to round (a
+    self-join's estimate is a product, and its digits would double each
+    round)."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/state-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 @dataclass
 class PreparedEdges:
     """Distinct, loop-free edges split by source out-degree.
@@ -112,6 +126,12 @@ class PreparedEdges:
     value: str | None
     has_heavy: bool = False
 
+    def destinations(self) -> DataFrame:
+        """Distinct edge heads, as ``id``."""
+        return self.light.select(F.col("dst").alias("id")).unionByName(
+            self.heavy.select(F.col("dst").alias("id"))
+        ).distinct()
+
     def send(self, senders: DataFrame, message: Callable[[Column, Column | None], Column]) -> DataFrame:
         """Messages ``(dst, msg)`` from ``senders(id, value)`` along out-edges.
 
@@ -146,14 +166,14 @@ def prepare_edges(
     e = edges.select(*cols).where(F.col("src") != F.col("dst"))
     if value:
         e = e.where(F.col(value).isNotNull())
-    degrees = _checkpoint(e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg")))
+    degrees = _materialize(e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg")))
     total = degrees.agg(F.sum("__deg")).first()[0] or 0
     threshold = max(min_heavy_degree, -(-total // max_heavy_sources))
     heavy_sources = degrees.where(F.col("__deg") > threshold).select(F.col("src").alias("__hid"))
     n_heavy = heavy_sources.count()
     if n_heavy > max_heavy_sources:
         raise AssertionError("heavy-source list exceeds its bound")
-    heavy_sources = _checkpoint(heavy_sources)
+    heavy_sources = _materialize(heavy_sources)
 
     def dedupe(df: DataFrame) -> DataFrame:
         if value:
@@ -210,7 +230,7 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
 
 def _store(state: DataFrame, snapshot: str | None) -> DataFrame:
     if snapshot is None:
-        return _checkpoint(state)
+        return _materialize(state)
     return write_snapshot(state, snapshot)
 
 
@@ -237,10 +257,15 @@ def propagate_labels(
       False such offers are dropped.
     * ``snapshot_dir`` - write round k's labels to ``{snapshot_dir}/f{k}``
       as Parquet and read them back as round k+1's input; a rerun resumes
-      from the last complete snapshot.
+      from the last complete snapshot.  Vertices not yet reached are kept
+      in a snapshot with a NULL label.
     * ``shortcut`` - after each round also take the label of the label
-      (pointer jumping).  Only valid for convergence on symmetric edges, where
-      it cuts the round count from the diameter to about its logarithm.
+      (pointer jumping).  Only valid for convergence on symmetric edges.
+
+    The state holds every vertex that can ever get a label from the start
+    (unreached ones with a NULL label), so each round is a left join of the
+    state with that round's offers: once the offers are small, adaptive
+    execution broadcasts them and the state is not shuffled at all.
     """
     spark = labels.sparkSession
     start = 0
@@ -258,9 +283,13 @@ def propagate_labels(
             start = last
     if state is None:
         init = labels.select("id", "component", F.lit(True).alias("changed"))
+        if keep_new_vertices:
+            reachable = edges.destinations().join(labels.select("id"), "id", "left_anti")
+            init = init.unionByName(
+                reachable.select("id", F.lit(None).cast("bigint").alias("component"), F.lit(False).alias("changed"))
+            )
         state = _store(init, f"{snapshot_dir}/f0" if snapshot_dir else None)
 
-    how = "full_outer" if keep_new_vertices else "left"
     k = start
     while True:
         if rounds is not None and k >= rounds:
@@ -272,10 +301,10 @@ def propagate_labels(
         k += 1
         senders = state.where("changed").select("id", F.col("component").alias("value"))
         offers = edges.send(senders, lambda v, _e: v).groupBy(F.col("dst").alias("id")).agg(F.min("msg").alias("__m"))
-        merged = state.join(offers, "id", how).select(
+        merged = state.join(offers, "id", "left").select(
             "id",
             F.least("component", "__m").alias("component"),
-            (F.col("component").isNull() | (F.col("__m") < F.col("component"))).alias("changed"),
+            F.coalesce(F.col("__m") < F.col("component"), F.col("__m").isNotNull()).alias("changed"),
         )
         if shortcut:
             # Label of the label, read from the previous round's stored state:
@@ -288,7 +317,7 @@ def propagate_labels(
                 (F.col("changed") | F.coalesce(F.col("__pc") < F.col("component"), F.lit(False))).alias("changed"),
             )
         state = _store(merged, f"{snapshot_dir}/f{k}" if snapshot_dir else None)
-    return state.select("id", "component")
+    return state.where(F.col("component").isNotNull()).select("id", "component")
 
 
 def propagate_once(labels: DataFrame, edges: PreparedEdges, keep_new_vertices: bool = True) -> DataFrame:
@@ -387,12 +416,15 @@ def shortest_paths(
     ids = edge_endpoints(e)
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id")).distinct()
-    ids = _checkpoint(ids)
+    ids = _materialize(ids)
     n_vertices = ids.count()
     cap = n_vertices if max_rounds is None else max_rounds
     prepared = prepare_edges(e, value="weight")
-    start = ids.where(F.col("id") == F.lit(source)).select("id", F.lit(0.0).alias("distance"), F.lit(True).alias("changed"))
-    state = _checkpoint(start)
+    is_source = F.col("id") == F.lit(source)
+    start = ids.select(
+        "id", F.when(is_source, F.lit(0.0)).alias("distance"), is_source.alias("changed")
+    )
+    state = _materialize(start)
     k = 0
     while not state.where("changed").isEmpty():
         if k >= cap:
@@ -402,16 +434,13 @@ def shortest_paths(
         offers = prepared.send(senders, lambda d, w: d + w).groupBy(F.col("dst").alias("id")).agg(
             F.min("msg").alias("__m")
         )
-        merged = state.join(offers, "id", "full_outer").select(
+        merged = state.join(offers, "id", "left").select(
             "id",
             F.least("distance", "__m").alias("distance"),
-            (F.col("distance").isNull() | (F.col("__m") < F.col("distance"))).alias("changed"),
+            F.coalesce(F.col("__m") < F.col("distance"), F.col("__m").isNotNull()).alias("changed"),
         )
-        state = _checkpoint(merged)
-    reached = state.select("id", "distance")
-    return ids.join(reached, "id", "left").select(
-        "id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance")
-    )
+        state = _materialize(merged)
+    return state.select("id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance"))
 
 
 def reach_summary(distances: DataFrame, source: int) -> DataFrame:
@@ -466,7 +495,7 @@ def iterate_messages(
     Rounds run until no message is sent or no value changes, or
     ``max_rounds`` is reached.  Returns ``(id, value)``."""
     prepared = prepare_edges(edges.select("src", "dst"))
-    state = _checkpoint(vertices.select("id", "value", F.lit(True).alias("changed")))
+    state = _materialize(vertices.select("id", "value", F.lit(True).alias("changed")))
     k = 0
     while max_rounds is None or k < max_rounds:
         k += 1
@@ -486,7 +515,7 @@ def iterate_messages(
             new_value.alias("value"),
             (F.col("__merged").isNotNull() & ~new_value.eqNullSafe(F.col("value"))).alias("changed"),
         )
-        state = _checkpoint(merged)
+        state = _materialize(merged)
         if state.where("changed").isEmpty():
             break
     return state.select("id", "value")

@@ -129,8 +129,10 @@ def labels_with_snapshots(adj: DataFrame, snapshot_dir: str, rounds: int = 5) ->
     bounded_labels(adj, rounds=rounds, vertices="declared", snapshot_dir=snapshot_dir)
     rounds_df = None
     for k in range(rounds + 1):
-        part = spark.read.parquet(f"{snapshot_dir}/f{k}").select(
-            F.lit(k).alias("round"), "id", "component"
+        part = (
+            spark.read.parquet(f"{snapshot_dir}/f{k}")
+            .where(F.col("component").isNotNull())
+            .select(F.lit(k).alias("round"), "id", "component")
         )
         rounds_df = part if rounds_df is None else rounds_df.unionByName(part)
     return rounds_df
@@ -324,14 +326,12 @@ PROPAGATE_ONCE_SQL = _labels_sql(1)
 
 FIVE_ROUND_LABELS_SQL = _labels_sql(5)
 
-FIVE_ROUND_SIZES_SQL = f"SELECT component, COUNT(*) AS size FROM ({FIVE_ROUND_LABELS_SQL}) GROUP BY component"
 
 LABELS_DECLARED_ONLY_SQL = f"""
 WITH labels AS ({FIVE_ROUND_LABELS_SQL}), adj AS ({_ADJACENCY})
 SELECT id, component FROM labels WHERE id IN (SELECT id FROM adj)
 """
 
-DECLARED_ONLY_SIZES_SQL = f"SELECT component, COUNT(*) AS size FROM ({LABELS_DECLARED_ONLY_SQL}) GROUP BY component"
 
 LABELS_FROM_EDGES_SQL = _labels_sql(
     5, start="SELECT id, id, 0 FROM (SELECT src AS id FROM edges UNION SELECT dst FROM edges)"

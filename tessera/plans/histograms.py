@@ -370,13 +370,3 @@ WHERE red IS NOT NULL AND green IS NOT NULL AND blue IS NOT NULL
 """
 
 MERGED_HISTOGRAM_SQL = _histogram_sql(f"SELECT red, green, blue FROM pixels UNION ALL {LENIENT_PIXELS_SQL}")
-
-LENIENT_HISTOGRAM_SQL = _histogram_sql(LENIENT_PIXELS_SQL)
-
-LENIENT_HISTOGRAM_BY_FREQUENCY_SQL = _ranked_sql(LENIENT_HISTOGRAM_SQL)
-
-COMPLETE_PIXELS_SQL = "SELECT red, green, blue FROM pixels WHERE red IS NOT NULL AND green IS NOT NULL AND blue IS NOT NULL"
-
-COMPLETE_PIXEL_HISTOGRAM_SQL = _histogram_sql(COMPLETE_PIXELS_SQL)
-
-PIXEL_LINE_VALUES_SQL = "SELECT regexp_replace(line, '\\r$', '') AS value FROM pixel_lines"

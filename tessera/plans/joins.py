@@ -117,10 +117,6 @@ SELECT e.name AS employee, d.name AS department
 FROM employees e JOIN departments d ON e.dno = d.dno
 """
 
-EMPLOYEE_DEPARTMENT_DNO_SQL = """
-SELECT e.name AS employee, d.name AS department, e.dno AS dno
-FROM employees e JOIN departments d ON e.dno = d.dno
-"""
 
 DEPARTMENT_HEADCOUNT_SQL = """
 SELECT d.name AS department, d.dno AS dno, COUNT(e.dno) AS employees
@@ -132,25 +128,3 @@ UNMATCHED_EMPLOYEES_SQL = """
 SELECT name, dno, address FROM employees e
 WHERE e.dno IS NULL OR NOT EXISTS (SELECT 1 FROM departments d WHERE d.dno = e.dno)
 """
-
-# The comma-separated text of both tables (NULL as an empty field), cut back
-# into positional fields.
-_EMPLOYEE_FIELDS = """
-SELECT string_split(COALESCE(name, '') || ',' || COALESCE(CAST(dno AS VARCHAR), '') || ',' || COALESCE(address, ''), ',') AS f
-FROM employees
-"""
-_DEPARTMENT_FIELDS = """
-SELECT string_split(COALESCE(name, '') || ',' || COALESCE(CAST(dno AS VARCHAR), ''), ',') AS f
-FROM departments
-"""
-
-UNTYPED_JOIN_SQL = f"""
-SELECT NULLIF(e.f[1], '') AS employee, NULLIF(d.f[1], '') AS department, NULLIF(e.f[3], '') AS address
-FROM ({_EMPLOYEE_FIELDS}) e JOIN ({_DEPARTMENT_FIELDS}) d ON NULLIF(e.f[2], '') = NULLIF(d.f[2], '')
-"""
-
-TEXT_TABLE_JOIN_SQL = f"""
-SELECT NULLIF(e.f[1], '') AS employee, NULLIF(d.f[1], '') AS department
-FROM ({_EMPLOYEE_FIELDS}) e JOIN ({_DEPARTMENT_FIELDS}) d
-  ON TRY_CAST(trim(e.f[2]) AS INTEGER) = TRY_CAST(trim(d.f[2]) AS INTEGER)
-"""

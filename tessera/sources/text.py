@@ -28,7 +28,7 @@ INTEGER_TYPES = {"tinyint", "smallint", "int", "integer", "bigint", "byte", "sho
 
 # An adjacency line: one or more optional-minus digit runs separated by
 # commas, with at most one trailing comma.
-ADJACENCY_LINE_PATTERN = r"^-?[0-9]+(,-?[0-9]+)*,?$"
+ADJACENCY_LINE_PATTERN = r"^-?[0-9]+(,-?[0-9]+)*,?\z"
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     of the terminator.  Blank lines give empty strings, never NULL."""
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.option("lineSep", "\n").text(paths)
-    return raw.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return raw.select(F.regexp_replace("value", "\r\\z", "").alias("value"))
 
 
 def _field(fields: Column, i: int) -> Column:

@@ -83,7 +83,7 @@ def run_color_histogram_stream(
     reader = spark.readStream.option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(source_dir).select(F.regexp_replace("value", "\r$", "").alias("value"))
+    lines = reader.text(source_dir).select(F.regexp_replace("value", "\r\\z", "").alias("value"))
     pixels = parse_delimited(lines, PIXEL_SCHEMA, mode="lenient")
     query = (
         color_histogram(pixels)
