@@ -9,8 +9,7 @@ shuffle of points.  Distances are squared Euclidean; ties go to the lowest
 centroid id, because candidates are compared as (distance, id) structs.
 
 Each k-means round is one scan of the points and one aggregate of at most
-k rows.  Coordinate sums are exact (decimal), so new centroids do not
-depend on how points are partitioned or ordered.
+k rows, with map-side partial sums, so only k rows per task are shuffled.
 """
 
 from __future__ import annotations
@@ -22,8 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CENTROIDS = 100_000
-# Exact sums of coordinates: up to 26 integer digits and 12 decimals.
-SUM_TYPE = "decimal(38,12)"
 
 
 @dataclass(frozen=True)
@@ -52,16 +49,32 @@ def _sq_distance(cx: float, cy: float) -> Column:
     return dx * dx + dy * dy
 
 
-def nearest(centers: Sequence[Centroid]) -> Column:
-    """Struct ``(distance, centroid_id)`` of the nearest centroid, the lowest
-    id winning ties."""
+def _nearest_exprs(centers: Sequence[Centroid], tag: str) -> tuple[Column, Column, Column]:
+    """(distance array, least distance, its centroid id) expressions."""
     if not centers:
         raise ValueError("no centroids")
-    options = [
-        F.struct(_sq_distance(c.x, c.y).alias("distance"), F.lit(c.centroid_id).cast("bigint").alias("centroid_id"))
-        for c in centers
-    ]
-    return F.array_min(F.array(*options))
+    ordered = sorted(centers, key=lambda c: c.centroid_id)
+    ids = F.array(*[F.lit(c.centroid_id).cast("bigint") for c in ordered])
+    xs = F.array(*[F.lit(float(c.x)) for c in ordered])
+    ys = F.array(*[F.lit(float(c.y)) for c in ordered])
+    dists = F.zip_with(xs, ys, lambda cx, cy: (F.col("x") - cx) * (F.col("x") - cx) + (F.col("y") - cy) * (F.col("y") - cy))
+    arr = F.col(f"__d_{tag}")
+    best = F.array_min(arr)
+    return dists.alias(f"__d_{tag}"), best, F.element_at(ids, F.array_position(arr, best).cast("int"))
+
+
+def with_nearest(df: DataFrame, centers: Sequence[Centroid], distance: str, centroid: str) -> DataFrame:
+    """Add the nearest centroid's squared ``distance`` and id ``centroid``,
+    the lowest id winning ties.
+
+    The centroids enter as three array literals (ids, x, y in id order).
+    Array literals are passed to generated code by reference rather than
+    inlined, so the compiled code is the same in every k-means round.  A
+    first projection computes the k distances once per row; a second takes
+    their minimum and the first position holding it."""
+    arr, best, cid = _nearest_exprs(centers, centroid)
+    staged = df.select("*", arr)
+    return staged.select(*df.columns, best.alias(distance), cid.alias(centroid))
 
 
 def candidates(points: DataFrame, centers: Sequence[Centroid]) -> DataFrame:
@@ -76,25 +89,27 @@ def candidates(points: DataFrame, centers: Sequence[Centroid]) -> DataFrame:
 
 def assign(points: DataFrame, centers: Sequence[Centroid]) -> DataFrame:
     """``(point_id, centroid_id, distance)`` of each point's nearest centroid."""
-    best = nearest(centers)
-    return points.select(
-        "point_id", best["centroid_id"].alias("centroid_id"), best["distance"].alias("distance")
-    )
+    return with_nearest(points, centers, "distance", "centroid_id").select("point_id", "centroid_id", "distance")
 
 
 def _round_stats(points: DataFrame, centers: Sequence[Centroid], previous: Sequence[Centroid] | None):
-    """Per-centroid exact coordinate sums and sizes for the assignment to
+    """Per-centroid coordinate sums and sizes for the assignment to
     ``centers``, plus how many points changed centroid against ``previous``."""
-    cid = nearest(centers)["centroid_id"]
-    changed = F.lit(1) if previous is None else (cid != nearest(previous)["centroid_id"]).cast("int")
+    arr, _, cid = _nearest_exprs(centers, "now")
+    if previous is None:
+        staged = points.select("x", "y", arr)
+        changed = F.lit(1)
+    else:
+        parr, _, pcid = _nearest_exprs(previous, "before")
+        staged = points.select("x", "y", arr, parr)
+        changed = (cid != pcid).cast("int")
     rows = (
-        points.select(cid.alias("cid"), F.col("x"), F.col("y"), changed.alias("chg"))
-        .groupBy("cid")
+        staged.groupBy(cid.alias("cid"))
         .agg(
-            F.sum(F.col("x").cast(SUM_TYPE)).alias("sx"),
-            F.sum(F.col("y").cast(SUM_TYPE)).alias("sy"),
+            F.sum("x").alias("sx"),
+            F.sum("y").alias("sy"),
             F.count(F.lit(1)).alias("n"),
-            F.sum("chg").alias("chg"),
+            F.sum(changed).alias("chg"),
         )
         .collect()
     )
@@ -108,7 +123,7 @@ def _move(centers: Sequence[Centroid], stats) -> list[Centroid]:
         if r is None or r["n"] == 0:
             moved.append(c)
         else:
-            moved.append(Centroid(c.centroid_id, float(r["sx"] / r["n"]), float(r["sy"] / r["n"])))
+            moved.append(Centroid(c.centroid_id, r["sx"] / r["n"], r["sy"] / r["n"]))
     return moved
 
 
@@ -143,7 +158,8 @@ def kmeans(
         previous: list[Centroid] | None = None
         k = 0
         while True:
-            stats = _round_stats(pts, centers, previous)
+            # Change counts are only needed to detect convergence.
+            stats = _round_stats(pts, centers, previous if rounds is None else None)
             k += 1
             moved = _move(centers, stats)
             sizes = {cid: int(r["n"]) for cid, r in stats.items()}
