@@ -121,16 +121,17 @@ class PreparedEdges:
     """
 
     light: DataFrame
-    heavy: DataFrame
-    heavy_sources: DataFrame
+    heavy: DataFrame | None
+    heavy_sources: DataFrame | None
     value: str | None
     has_heavy: bool = False
 
     def destinations(self) -> DataFrame:
         """Distinct edge heads, as ``id``."""
-        return self.light.select(F.col("dst").alias("id")).unionByName(
-            self.heavy.select(F.col("dst").alias("id"))
-        ).distinct()
+        heads = self.light.select(F.col("dst").alias("id"))
+        if self.has_heavy:
+            heads = heads.unionByName(self.heavy.select(F.col("dst").alias("id")))
+        return heads.distinct()
 
     def send(self, senders: DataFrame, message: Callable[[Column, Column | None], Column]) -> DataFrame:
         """Messages ``(dst, msg)`` from ``senders(id, value)`` along out-edges.
@@ -160,20 +161,23 @@ def prepare_edges(
     """De-duplicate edges, drop self-loops and split hubs from the rest.
 
     With ``value`` set, parallel edges keep the ``combine`` ("min"/"max") of
-    their values and rows with a NULL value are dropped."""
+    their values and rows with a NULL value are dropped.
+
+    One aggregate over the out-degrees gives the edge total and the number
+    of sources above ``min_heavy_degree``; the hub list is only built when
+    some source is heavy, and it holds at most ``max_heavy_sources`` rows."""
     spark = edges.sparkSession
     cols = ["src", "dst"] + ([value] if value else [])
     e = edges.select(*cols).where(F.col("src") != F.col("dst"))
     if value:
         e = e.where(F.col(value).isNotNull())
-    degrees = _materialize(e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg")))
-    total = degrees.agg(F.sum("__deg")).first()[0] or 0
+    degrees = e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg"))
+    stats = degrees.agg(
+        F.sum("__deg").alias("total"),
+        F.count(F.when(F.col("__deg") > F.lit(min_heavy_degree), True)).alias("above"),
+    ).first()
+    total, above = int(stats["total"] or 0), int(stats["above"] or 0)
     threshold = max(min_heavy_degree, -(-total // max_heavy_sources))
-    heavy_sources = degrees.where(F.col("__deg") > threshold).select(F.col("src").alias("__hid"))
-    n_heavy = heavy_sources.count()
-    if n_heavy > max_heavy_sources:
-        raise AssertionError("heavy-source list exceeds its bound")
-    heavy_sources = _materialize(heavy_sources)
 
     def dedupe(df: DataFrame) -> DataFrame:
         if value:
@@ -182,18 +186,22 @@ def prepare_edges(
         return df.dropDuplicates(["src", "dst"])
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if n_heavy:
-        marked = e.join(F.broadcast(heavy_sources), F.col("src") == F.col("__hid"), "left")
-        light_rows = marked.where(F.col("__hid").isNull()).select(*cols)
-        heavy_rows = marked.where(F.col("__hid").isNotNull()).select(*cols)
-    else:
-        light_rows = e
-        heavy_rows = e.limit(0)
+    heavy_sources = None
+    if above:
+        heavy_sources = _materialize(degrees.where(F.col("__deg") > F.lit(threshold)).select(F.col("src").alias("__hid")))
+        if heavy_sources.count() > max_heavy_sources:
+            raise AssertionError("heavy-source list exceeds its bound")
+        if heavy_sources.isEmpty():
+            heavy_sources = None
+    if heavy_sources is None:
+        light = _checkpoint(dedupe(e.repartition(parts, "src")))
+        return PreparedEdges(light=light, heavy=None, heavy_sources=None, value=value, has_heavy=False)
+    marked = e.join(F.broadcast(heavy_sources), F.col("src") == F.col("__hid"), "left")
+    light_rows = marked.where(F.col("__hid").isNull()).select(*cols)
+    heavy_rows = marked.where(F.col("__hid").isNotNull()).select(*cols)
     light = _checkpoint(dedupe(light_rows.repartition(parts, "src")))
     heavy = _checkpoint(dedupe(heavy_rows.repartition(parts, "src", "dst")))
-    return PreparedEdges(
-        light=light, heavy=heavy, heavy_sources=heavy_sources, value=value, has_heavy=n_heavy > 0
-    )
+    return PreparedEdges(light=light, heavy=heavy, heavy_sources=heavy_sources, value=value, has_heavy=True)
 
 
 # --------------------------------------------------------------------------
