@@ -172,3 +172,27 @@ def kmeans(
             previous, centers = centers, moved
     finally:
         pts.unpersist()
+
+
+def cluster_cost(points: DataFrame, result: KMeansResult) -> DataFrame:
+    """``(centroid_id, size, sse)``: points of each cluster in the last round
+    and their summed squared distance to the cluster's final position."""
+    spark = points.sparkSession
+    final = {c.centroid_id: c for c in result.centroids}
+    assigned = with_nearest(usable_points(points).select("x", "y"), result.assigned_with, "__d", "centroid_id")
+    ordered = sorted(final.values(), key=lambda c: c.centroid_id)
+    ids = F.array(*[F.lit(c.centroid_id).cast("bigint") for c in ordered])
+    xs = F.array(*[F.lit(float(c.x)) for c in ordered])
+    ys = F.array(*[F.lit(float(c.y)) for c in ordered])
+    pos = F.array_position(ids, F.col("centroid_id")).cast("int")
+    dx = F.col("x") - F.element_at(xs, pos)
+    dy = F.col("y") - F.element_at(ys, pos)
+    per = assigned.groupBy("centroid_id").agg(
+        F.count(F.lit(1)).alias("size"), F.sum(dx * dx + dy * dy).alias("sse")
+    )
+    every = spark.createDataFrame([(c.centroid_id,) for c in ordered], "centroid_id BIGINT")
+    return every.join(per, "centroid_id", "left").select(
+        "centroid_id",
+        F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
+        F.coalesce("sse", F.lit(0.0)).alias("sse"),
+    )

@@ -236,6 +236,24 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _resume(spark, snapshot_dir: str | None) -> tuple[DataFrame | None, int]:
+    """The last complete round snapshot under ``snapshot_dir`` and its round."""
+    if snapshot_dir is None:
+        return None, 0
+    last = None
+    k = 0
+    while snapshot_exists(spark, f"{snapshot_dir}/f{k}"):
+        last = k
+        k += 1
+    if last is None:
+        return None, 0
+    return spark.read.parquet(f"{snapshot_dir}/f{last}"), last
+
+
+def _round_path(snapshot_dir: str | None, k: int) -> str | None:
+    return f"{snapshot_dir}/f{k}" if snapshot_dir else None
+
+
 def _store(state: DataFrame, snapshot: str | None) -> DataFrame:
     if snapshot is None:
         return _materialize(state)
@@ -276,19 +294,7 @@ def propagate_labels(
     execution broadcasts them and the state is not shuffled at all.
     """
     spark = labels.sparkSession
-    start = 0
-    state = None
-    if snapshot_dir is not None:
-        last = None
-        limit = rounds if rounds is not None else max_rounds
-        for k in range(limit + 1):
-            if snapshot_exists(spark, f"{snapshot_dir}/f{k}"):
-                last = k
-            else:
-                break
-        if last is not None:
-            state = spark.read.parquet(f"{snapshot_dir}/f{last}")
-            start = last
+    state, start = _resume(spark, snapshot_dir)
     if state is None:
         init = labels.select("id", "component", F.lit(True).alias("changed"))
         if keep_new_vertices:
@@ -296,7 +302,7 @@ def propagate_labels(
             init = init.unionByName(
                 reachable.select("id", F.lit(None).cast("bigint").alias("component"), F.lit(False).alias("changed"))
             )
-        state = _store(init, f"{snapshot_dir}/f0" if snapshot_dir else None)
+        state = _store(init, _round_path(snapshot_dir, 0))
 
     k = start
     while True:
@@ -324,7 +330,7 @@ def propagate_labels(
                 F.least("component", "__pc").alias("component"),
                 (F.col("changed") | F.coalesce(F.col("__pc") < F.col("component"), F.lit(False))).alias("changed"),
             )
-        state = _store(merged, f"{snapshot_dir}/f{k}" if snapshot_dir else None)
+        state = _store(merged, _round_path(snapshot_dir, k))
     return state.where(F.col("component").isNotNull()).select("id", "component")
 
 
@@ -366,16 +372,21 @@ def bounded_labels(
     return propagate_labels(start, prepared, rounds, keep_new_vertices=keep, snapshot_dir=snapshot_dir)
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+def connected_components(
+    edges: DataFrame, vertices: DataFrame | None = None, snapshot_dir: str | None = None
+) -> DataFrame:
     """``(id, component)``: the smallest id of each vertex's connected
     component, edges taken in both directions, run until nothing changes.
 
-    ``vertices(id)`` adds vertices that may lie on no edge."""
+    ``vertices(id)`` adds vertices that may lie on no edge; ``snapshot_dir``
+    keeps every round as in :func:`propagate_labels`."""
     ids = edge_endpoints(edges)
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id")).distinct()
     prepared = prepare_edges(symmetric_edges(edges))
-    return propagate_labels(own_labels(ids), prepared, rounds=None, keep_new_vertices=False, shortcut=True)
+    return propagate_labels(
+        own_labels(ids), prepared, rounds=None, keep_new_vertices=False, shortcut=True, snapshot_dir=snapshot_dir
+    )
 
 
 def component_sizes(labels: DataFrame, label: str = "component") -> DataFrame:
@@ -410,6 +421,7 @@ def shortest_paths(
     weight: str = "weight",
     vertices: DataFrame | None = None,
     max_rounds: int | None = None,
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
     """Directed single-source distances ``(id, distance)``.
 
@@ -419,7 +431,9 @@ def shortest_paths(
     not a vertex.  Only vertices whose distance dropped relax their edges in
     the next round.  Rounds are capped at the vertex count (a shortest path
     has fewer edges than that); if distances still change then, a negative
-    cycle is reachable and the job fails rather than loop."""
+    cycle is reachable and the job fails rather than loop.  ``snapshot_dir``
+    keeps every round's distances (NULL for not yet reached) as ``f0``..
+    and a rerun resumes from the last complete one."""
     e = edges.select(F.col("src"), F.col("dst"), F.col(weight).cast("double").alias("weight"))
     ids = edge_endpoints(e)
     if vertices is not None:
@@ -429,11 +443,10 @@ def shortest_paths(
     cap = n_vertices if max_rounds is None else max_rounds
     prepared = prepare_edges(e, value="weight")
     is_source = F.col("id") == F.lit(source)
-    start = ids.select(
-        "id", F.when(is_source, F.lit(0.0)).alias("distance"), is_source.alias("changed")
-    )
-    state = _materialize(start)
-    k = 0
+    state, k = _resume(edges.sparkSession, snapshot_dir)
+    if state is None:
+        start = ids.select("id", F.when(is_source, F.lit(0.0)).alias("distance"), is_source.alias("changed"))
+        state = _store(start, _round_path(snapshot_dir, 0))
     while not state.where("changed").isEmpty():
         if k >= cap:
             raise RuntimeError(f"distances still changing after {cap} rounds: negative cycle reachable")
@@ -447,10 +460,33 @@ def shortest_paths(
             F.least("distance", "__m").alias("distance"),
             F.coalesce(F.col("__m") < F.col("distance"), F.col("__m").isNotNull()).alias("changed"),
         )
-        state = _materialize(merged)
+        state = _store(merged, _round_path(snapshot_dir, k))
     return state.select("id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance"))
 
 
+def path_parents(edges: DataFrame, distances: DataFrame, source: int, weight: str = "weight") -> DataFrame:
+    """``(id, parent, distance)`` for every vertex reached from ``source``
+    (the source itself excluded): the smallest predecessor ``p`` with an
+    edge ``p -> id`` such that ``distance(p) + weight = distance(id)``.
+    Following parents from any vertex walks a cheapest path back to the
+    source.  Two joins of the edges with the distances and a grouped
+    minimum, partially aggregated before the shuffle."""
+    finite = distances.where(F.col("distance") < F.lit(INFINITY))
+    d_src = finite.select(F.col("id").alias("__p"), F.col("distance").alias("__pd"))
+    d_dst = finite.where(F.col("id") != F.lit(source)).select(F.col("id").alias("__v"), F.col("distance").alias("__vd"))
+    e = edges.select("src", "dst", F.col(weight).cast("double").alias("__w")).where(
+        F.col("__w").isNotNull() & (F.col("src") != F.col("dst"))
+    )
+    tight = (
+        e.join(d_src, F.col("src") == F.col("__p"), "inner")
+        .join(d_dst, F.col("dst") == F.col("__v"), "inner")
+        .where(F.col("__pd") + F.col("__w") == F.col("__vd"))
+    )
+    return tight.groupBy(F.col("__v").alias("id")).agg(
+        F.min("__p").alias("parent"), F.first("__vd").alias("distance")
+    )
+
+
 def reach_summary(distances: DataFrame, source: int) -> DataFrame:
     """One row: vertices, vertices at finite distance, largest finite distance
     (NULL when the source is not a vertex)."""
@@ -492,6 +528,7 @@ def iterate_messages(
     merge: Callable[[Column], Column],
     update: Callable[[Column, Column], Column],
     max_rounds: int | None = None,
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
     """General vertex-message iteration.
 
@@ -501,10 +538,14 @@ def iterate_messages(
     result sends nothing.  Each receiver merges its messages with the
     aggregate ``merge(msg)`` and sets ``value = update(value, merged)``.
     Rounds run until no message is sent or no value changes, or
-    ``max_rounds`` is reached.  Returns ``(id, value)``."""
+    ``max_rounds`` is reached.  Returns ``(id, value)``.  ``snapshot_dir``
+    keeps every round as ``f0``.. and a rerun resumes from the last one."""
     prepared = prepare_edges(edges.select("src", "dst"))
-    state = _materialize(vertices.select("id", "value", F.lit(True).alias("changed")))
-    k = 0
+    state, k = _resume(vertices.sparkSession, snapshot_dir)
+    if state is None:
+        state = _store(vertices.select("id", "value", F.lit(True).alias("changed")), _round_path(snapshot_dir, 0))
+    elif state.where("changed").isEmpty():
+        return state.select("id", "value")
     while max_rounds is None or k < max_rounds:
         k += 1
         senders = state.where("changed").select("id", "value")
@@ -523,7 +564,7 @@ def iterate_messages(
             new_value.alias("value"),
             (F.col("__merged").isNotNull() & ~new_value.eqNullSafe(F.col("value"))).alias("changed"),
         )
-        state = _materialize(merged)
+        state = _store(merged, _round_path(snapshot_dir, k))
         if state.where("changed").isEmpty():
             break
     return state.select("id", "value")

@@ -119,3 +119,20 @@ def approx_channel_quantiles(
     return out.select(
         "channel", *[F.col("q")[j].cast("smallint").alias(name) for j, name in enumerate(names)]
     )
+
+
+def channel_summary(hist: DataFrame, low: int = 0, high: int = 255) -> DataFrame:
+    """Data-quality report per channel from a colour histogram: rows, NULL
+    values, values outside ``low``..``high``, distinct non-NULL values and
+    the smallest and largest value.  Works on the (bounded) histogram, so
+    the pixel table is scanned once, by the histogram itself."""
+    v = F.col("intensity")
+    out = v.isNotNull() & ((v < F.lit(low)) | (v > F.lit(high)))
+    return hist.groupBy("channel").agg(
+        F.sum("count").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("count"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce(F.sum(F.when(out, F.col("count"))), F.lit(0)).cast("bigint").alias("out_of_range"),
+        F.count(v).alias("distinct_values"),
+        F.min(v).alias("min_intensity"),
+        F.max(v).alias("max_intensity"),
+    )

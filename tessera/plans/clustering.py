@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.config import table_path
-from tessera.operators.cluster import assign, candidates, kmeans, read_centroids, usable_points
+from tessera.operators.cluster import assign, candidates, cluster_cost, kmeans, read_centroids, usable_points
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,12 @@ def ten_round_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign(pts, result.assigned_with).select("point_id", "centroid_id")
 
 
+def ten_round_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster summed squared distance per centroid after ten rounds."""
+    pts = points(spark, data_dir)
+    return cluster_cost(pts, kmeans(pts, centroids(spark, data_dir), rounds=10))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement over the tables registered as views under their own
 # names; tests compare the job above with it.

@@ -24,6 +24,7 @@ from tessera.operators.graph import (
     initial_distances,
     iterate_messages,
     merge_adjacency,
+    path_parents,
     reach_summary,
     shortest_paths,
     triplets,
@@ -138,6 +139,22 @@ def labels_with_snapshots(adj: DataFrame, snapshot_dir: str, rounds: int = 5) ->
     return rounds_df
 
 
+def round_profile(rounds_df: DataFrame) -> DataFrame:
+    """From ``(round, id, component)`` rows: per round after the first, the
+    vertices present and how many of them got a new or lower label."""
+    prev = rounds_df.select((F.col("round") + 1).alias("round"), "id", F.col("component").alias("__prev"))
+    joined = rounds_df.where(F.col("round") > 0).join(prev, ["round", "id"], "left")
+    changed = F.col("__prev").isNull() | (F.col("component") < F.col("__prev"))
+    return joined.groupBy("round").agg(
+        F.count(F.lit(1)).alias("vertices"), F.count(F.when(changed, True)).alias("changed")
+    )
+
+
+def label_round_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vertex labels each of the five rounds changed."""
+    return round_profile(label_snapshots(spark, data_dir))
+
+
 def label_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every round of the five-round propagation, from durable snapshots."""
     return labels_with_snapshots(adjacency(spark, data_dir), fresh_dir(spark, "label-snapshots"))
@@ -244,6 +261,12 @@ def link_distances(spark: SparkSession, data_dir: str, source: int = SOURCE_VERT
     return shortest_paths(link_edges(spark, data_dir), source)
 
 
+def link_path_parents(spark: SparkSession, data_dir: str, source: int = SOURCE_VERTEX) -> DataFrame:
+    """Predecessor of every reached vertex on a cheapest path from ``source``."""
+    e = link_edges(spark, data_dir)
+    return path_parents(e, shortest_paths(e, source), source)
+
+
 def link_triplets(spark: SparkSession, data_dir: str, source: int = SOURCE_VERTEX) -> DataFrame:
     """Each link with the starting search distance of both ends attached."""
     e = link_edges(spark, data_dir)
@@ -403,3 +426,22 @@ SELECT COUNT(*) AS vertices,
        CASE WHEN bool_or(id = 42) THEN MAX(distance) FILTER (WHERE distance < CAST('inf' AS DOUBLE)) END AS max_distance
 FROM ({SHORTEST_PATHS_SQL})
 """
+
+PATH_PARENTS_SQL = f"""
+WITH d AS ({SHORTEST_PATHS_SQL})
+SELECT v.id, MIN(p.id) AS parent, v.distance
+FROM links l JOIN d p ON l.src_id = p.id JOIN d v ON l.dst_id = v.id
+WHERE l.weight IS NOT NULL AND l.src_id <> l.dst_id AND v.id <> 42
+  AND p.distance < CAST('inf' AS DOUBLE) AND v.distance < CAST('inf' AS DOUBLE)
+  AND p.distance + l.weight = v.distance
+GROUP BY v.id, v.distance
+"""
+
+LABEL_ROUND_PROFILE_SQL = f"""
+WITH s AS ({LABEL_SNAPSHOTS_SQL})
+SELECT c.round, COUNT(*) AS vertices,
+       COUNT(*) FILTER (WHERE p.component IS NULL OR c.component < p.component) AS changed
+FROM s c LEFT JOIN s p ON p.round = c.round - 1 AND p.id = c.id
+WHERE c.round > 0
+GROUP BY c.round
+"""

@@ -20,6 +20,7 @@ from tessera.operators.histogram import (
     approx_channel_quantiles,
     approx_distinct_colors,
     channel_histogram,
+    channel_summary,
     color_histogram,
     merge_histograms,
     rank_by_frequency,
@@ -99,6 +100,11 @@ def pixel_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_channel_quantiles(pixels(spark, data_dir))
 
 
+def pixel_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-channel rows, NULLs, values outside 0-255, distinct values, range."""
+    return channel_summary(color_histogram(pixels(spark, data_dir)))
+
+
 def histogram_lines(hist: DataFrame) -> DataFrame:
     """``line``: 'channel intensity<TAB>count', NULL intensity as empty."""
     return hist.select(key_value_line(["channel", "intensity"], "count").alias("line"))
@@ -370,3 +376,12 @@ WHERE red IS NOT NULL AND green IS NOT NULL AND blue IS NOT NULL
 """
 
 MERGED_HISTOGRAM_SQL = _histogram_sql(f"SELECT red, green, blue FROM pixels UNION ALL {LENIENT_PIXELS_SQL}")
+
+CHANNEL_SUMMARY_SQL = """
+SELECT CAST(channel AS SMALLINT) AS channel, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE v IS NULL) AS nulls,
+       COUNT(*) FILTER (WHERE v < 0 OR v > 255) AS out_of_range,
+       COUNT(DISTINCT v) AS distinct_values, MIN(v) AS min_intensity, MAX(v) AS max_intensity
+FROM (SELECT 1 AS channel, red AS v FROM pixels UNION ALL SELECT 2, green FROM pixels UNION ALL SELECT 3, blue FROM pixels)
+GROUP BY channel
+"""

@@ -106,3 +106,19 @@ def test_ten_round_kmeans_matches_numpy(spark, sf_small, table):
     assigned = clustering.ten_round_assignments(spark, sf_small)
     counts = {r["centroid_id"]: r["count"] for r in assigned.groupBy("centroid_id").count().collect()}
     assert counts == {cid: int(sizes[j]) for j, (cid, _, _) in enumerate(centers) if sizes[j]}
+
+
+def test_ten_round_cost_matches_numpy(spark, sf_small, table):
+    centers = sorted(table("initial_centroids"))
+    pts = np.array([(x, y) for _, x, y in table("plane_points") if x is not None and y is not None])
+    cxy = np.array([(x, y) for _, x, y in centers])
+    for _ in range(10):
+        a = ((pts[:, None, :] - cxy[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        for j in range(len(cxy)):
+            if (a == j).any():
+                cxy[j] = pts[a == j].mean(axis=0)
+    got = {r["centroid_id"]: r for r in clustering.ten_round_cost(spark, sf_small).collect()}
+    for j, (cid, _, _) in enumerate(centers):
+        members = pts[a == j]
+        assert got[cid]["size"] == len(members)
+        assert abs(got[cid]["sse"] - ((members - cxy[j]) ** 2).sum()) < 1e-6 * max(1.0, got[cid]["sse"])
