@@ -126,12 +126,12 @@ class PreparedEdges:
     value: str | None
     has_heavy: bool = False
 
-    def destinations(self) -> DataFrame:
-        """Distinct edge heads, as ``id``."""
+    def heads(self) -> DataFrame:
+        """Edge heads as ``id``, one row per edge."""
         heads = self.light.select(F.col("dst").alias("id"))
         if self.has_heavy:
             heads = heads.unionByName(self.heavy.select(F.col("dst").alias("id")))
-        return heads.distinct()
+        return heads
 
     def send(self, senders: DataFrame, message: Callable[[Column, Column | None], Column]) -> DataFrame:
         """Messages ``(dst, msg)`` from ``senders(id, value)`` along out-edges.
@@ -271,7 +271,8 @@ def propagate_labels(
 ) -> DataFrame:
     """Minimum-label propagation along directed edges.
 
-    ``labels(id, component)`` are the starting labels.  Each round every
+    ``labels(id, component)`` are the starting labels (an id listed more
+    than once keeps its smallest label).  Each round every
     vertex offers its label to its out-neighbours and keeps the smallest
     offer, its own included.  After k rounds a vertex holds the smallest
     starting label that reaches it along at most k edges.
@@ -296,12 +297,14 @@ def propagate_labels(
     spark = labels.sparkSession
     state, start = _resume(spark, snapshot_dir)
     if state is None:
-        init = labels.select("id", "component", F.lit(True).alias("changed"))
+        # One grouped minimum removes repeated starting rows and, when new
+        # vertices may join, adds every edge head not yet labelled with a
+        # NULL label - a single shuffle for the whole starting state.
+        init = labels.select("id", F.col("component").cast("bigint").alias("component"))
         if keep_new_vertices:
-            reachable = edges.destinations().join(labels.select("id"), "id", "left_anti")
-            init = init.unionByName(
-                reachable.select("id", F.lit(None).cast("bigint").alias("component"), F.lit(False).alias("changed"))
-            )
+            init = init.unionByName(edges.heads().select("id", F.lit(None).cast("bigint").alias("component")))
+        init = init.groupBy("id").agg(F.min("component").alias("component"))
+        init = init.withColumn("changed", F.col("component").isNotNull())
         state = _store(init, _round_path(snapshot_dir, 0))
 
     k = start
@@ -362,10 +365,11 @@ def bounded_labels(
     """
     edges = adjacency_edges(adj)
     prepared = prepare_edges(edges)
+    # Starting labels may repeat ids: propagate_labels groups them once.
     if vertices == "endpoints":
-        start = own_labels(edge_endpoints(edges))
-        return propagate_labels(start, prepared, rounds, keep_new_vertices=False, snapshot_dir=snapshot_dir)
-    start = own_labels(declared_vertices(adj))
+        ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+        return propagate_labels(own_labels(ends), prepared, rounds, keep_new_vertices=False, snapshot_dir=snapshot_dir)
+    start = own_labels(adj.select("id"))
     keep = vertices == "declared"
     if vertices not in ("declared", "declared_only"):
         raise ValueError(f"unknown vertex set {vertices!r}")
