@@ -43,6 +43,16 @@ GROUP BY IDENTIFIER(:column)
 """
 
 
+# Grouped count of every colour column of a pixel table in one scan: each
+# row is unpivoted into (channel, intensity) rows, channels numbered from 1.
+CHANNEL_HISTOGRAMS_SQL = """
+SELECT CAST(p.pos + 1 AS SMALLINT) AS channel, p.intensity, COUNT(1) AS count
+FROM IDENTIFIER(:table)
+LATERAL VIEW posexplode(array(red, green, blue)) p AS pos, intensity
+GROUP BY p.pos, p.intensity
+"""
+
+
 def pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "pixels"))
 
@@ -201,8 +211,9 @@ def dataflow_histogram_job(spark: SparkSession, input_path: str, output_path: st
     """Lenient load, one grouped count per channel, union of the three, and
     'channel intensity count' lines (NULL as an empty field)."""
     px = read_delimited(spark, input_path, PIXEL_SCHEMA, mode="lenient")
-    parts = [channel_histogram(px, c, i + 1) for i, c in enumerate(CHANNELS)]
-    hist = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    # The three per-channel counts and their union are one grouped count of
+    # the unpivoted rows, so the input is scanned once, not three times.
+    hist = color_histogram(px)
     write_lines(hist, output_path, join_fields(["channel", "intensity", "count"], " ").alias("value"))
     lines = read_lines(spark, output_path)
     fields = F.split("value", " ", -1)
@@ -224,10 +235,18 @@ def load_pixel_table(spark: SparkSession, name: str, input_path: str, location:
 def text_table_channel_histograms(
     spark: SparkSession, input_path: str, location: str, table: str = "pixels_text"
 ) -> list[DataFrame]:
-    """Load pixel text into a text table, then one grouped count per
-    channel with the parameterised SQL; returns the three results."""
+    """Load pixel text into a text table, then count each channel's values
+    with SQL; returns the three per-channel results.
+
+    :data:`CHANNEL_HISTOGRAMS_SQL` counts all channels in one scan of the
+    table; its result (at most 3 x 65,537 bins) is stored once under the
+    checkpoint folder and each channel's result is read from there, so the
+    table is not scanned three times."""
     load_pixel_table(spark, table, input_path, location)
-    return [channel_histogram_sql(spark, table, c, i + 1) for i, c in enumerate(CHANNELS)]
+    stored = fresh_dir(spark, "channel-histograms")
+    run_sql(spark, CHANNEL_HISTOGRAMS_SQL, {"table": table}).write.parquet(stored)
+    hist = spark.read.parquet(stored)
+    return [hist.where(F.col("channel") == F.lit(i + 1)) for i in range(len(CHANNELS))]
 
 
 def text_table_histogram_by_frequency(
