@@ -8,6 +8,8 @@ may have several lines and neighbours may have no line of their own.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from tessera.operators.graph import (
     path_parents,
     reach_summary,
     shortest_paths,
+    snapshot_exists,
     triplets,
 )
 from tessera.sources.generators import lognormal_graph
@@ -34,6 +37,7 @@ from tessera.sources.sinks import write_lines
 from tessera.sources.text import parse_adjacency, read_adjacency, validate_adjacency
 
 SOURCE_VERTEX = 42
+LOG = logging.getLogger(__name__)
 
 
 def graph_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +99,8 @@ def quarantine_adjacency(lines: DataFrame, output: str, line_col: str = "line")
 
 def validated_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed ``graph_lines`` as parsed rows; the rest quarantined."""
-    valid, _, _ = quarantine_adjacency(graph_lines(spark, data_dir), fresh_dir(spark, "adjacency-quarantine"))
+    valid, _, counts = quarantine_adjacency(graph_lines(spark, data_dir), fresh_dir(spark, "adjacency-quarantine"))
+    LOG.info("adjacency lines: %(valid)d valid, %(quarantine)d quarantined", counts)
     return valid
 
 
@@ -168,12 +173,13 @@ def component_sizes_job(spark: SparkSession, input_path: str, output_path: str,
     adj = read_adjacency(spark, input_path)
     labels = bounded_labels(adj, rounds=rounds, vertices="declared", snapshot_dir=f"{output_path}/rounds")
     sizes = component_sizes(labels)
-    write_lines(
-        sizes,
-        f"{output_path}/sizes",
-        F.concat_ws("\t", "component", "size").alias("value"),
-        order_by=["component"],
-    )
+    if not snapshot_exists(spark, f"{output_path}/sizes"):
+        write_lines(
+            sizes,
+            f"{output_path}/sizes",
+            F.concat_ws("\t", "component", "size").alias("value"),
+            order_by=["component"],
+        )
     return sizes
 
 

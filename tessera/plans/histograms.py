@@ -7,6 +7,7 @@ raw ``red,green,blue`` text lines, some of them dirty.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from tessera.sources.tables import create_text_table, drop_table, load_table, ru
 from tessera.sources.text import parse_delimited, read_delimited, read_lines, validate_delimited
 
 PIXEL_SCHEMA = (("red", "smallint"), ("green", "smallint"), ("blue", "smallint"))
+LOG = logging.getLogger(__name__)
 
 # Grouped count of one colour column, with the table, the column and the
 # channel number bound as run-time parameters.
@@ -179,7 +181,8 @@ def quarantine_lines(lines: DataFrame, output: str, line_col: str = "line") -> t
 
 def quarantined_pixel_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid ``pixel_lines`` rows; bad lines go to a quarantine table."""
-    valid, _, _ = quarantine_lines(pixel_lines(spark, data_dir), fresh_dir(spark, "pixel-quarantine"))
+    valid, _, counts = quarantine_lines(pixel_lines(spark, data_dir), fresh_dir(spark, "pixel-quarantine"))
+    LOG.info("pixel lines: %(valid)d valid, %(quarantine)d quarantined", counts)
     return valid
 
 
