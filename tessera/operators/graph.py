@@ -21,10 +21,13 @@ How the loops are laid out for large graphs:
   value did not change last round has already offered it to every
   out-neighbour.  Messages are combined with a partial ``min`` before the
   shuffle, so a vertex with a huge in-degree receives one row per task.
-* **Every round is cut** with a reliable checkpoint into
-  ``spark.checkpoint.dir`` (or with Parquet snapshots when asked), so plans
-  do not grow with the round count and a lost executor only costs the
-  current round.
+* **Every round is cut**: its state is written as Parquet under
+  ``spark.checkpoint.dir`` (or as a named snapshot when asked) and read
+  back, so plans do not grow with the round count and a lost executor only
+  costs the current round.
+* **Connected components** use alternating large-star / small-star steps
+  on the edge set, which settle in about log-many rounds; minimum-label
+  propagation would need one round per hop of the longest path.
 """
 
 from __future__ import annotations
@@ -266,7 +269,6 @@ def propagate_labels(
     rounds: int | None = 5,
     keep_new_vertices: bool = True,
     snapshot_dir: str | None = None,
-    shortcut: bool = False,
     max_rounds: int = 10_000,
 ) -> DataFrame:
     """Minimum-label propagation along directed edges.
@@ -286,8 +288,6 @@ def propagate_labels(
       as Parquet and read them back as round k+1's input; a rerun resumes
       from the last complete snapshot.  Vertices not yet reached are kept
       in a snapshot with a NULL label.
-    * ``shortcut`` - after each round also take the label of the label
-      (pointer jumping).  Only valid for convergence on symmetric edges.
 
     The state holds every vertex that can ever get a label from the start
     (unreached ones with a NULL label), so each round is a left join of the
@@ -323,16 +323,6 @@ def propagate_labels(
             F.least("component", "__m").alias("component"),
             F.coalesce(F.col("__m") < F.col("component"), F.col("__m").isNotNull()).alias("changed"),
         )
-        if shortcut:
-            # Label of the label, read from the previous round's stored state:
-            # any label of a vertex in the same component is a valid bound.
-            parent = state.select(F.col("id").alias("__p"), F.col("component").alias("__pc"))
-            jumped = merged.join(parent, F.col("component") == F.col("__p"), "left")
-            merged = jumped.select(
-                "id",
-                F.least("component", "__pc").alias("component"),
-                (F.col("changed") | F.coalesce(F.col("__pc") < F.col("component"), F.lit(False))).alias("changed"),
-            )
         state = _store(merged, _round_path(snapshot_dir, k))
     return state.where(F.col("component").isNotNull()).select("id", "component")
 
@@ -376,21 +366,74 @@ def bounded_labels(
     return propagate_labels(start, prepared, rounds, keep_new_vertices=keep, snapshot_dir=snapshot_dir)
 
 
+def _star_step(pairs: DataFrame) -> DataFrame:
+    """One large-star then one small-star step on undirected ``(a, b)``
+    pairs stored with ``a < b``; returns the new pairs, same convention.
+
+    Large-star: every vertex u links each larger neighbour to the smallest
+    of u and its neighbours.  Small-star: every vertex links itself and its
+    smaller neighbours to the smallest of them.  Both are grouped minima
+    and one join on the vertex, partially aggregated before the shuffle;
+    a hub's many rows meet a single minimum row, which adaptive skew
+    handling splits across tasks."""
+    sym = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+    large_min = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    large = sym.join(large_min, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+    small_min = large.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    small = large.join(small_min, large["hi"] == small_min["u"]).select(F.col("lo").alias("x"), F.col("m").alias("y"))
+    small = small.unionByName(small_min.select(F.col("u").alias("x"), F.col("m").alias("y")))
+    return (
+        small.where(F.col("x") != F.col("y"))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .distinct()
+    )
+
+
 def connected_components(
-    edges: DataFrame, vertices: DataFrame | None = None, snapshot_dir: str | None = None
+    edges: DataFrame,
+    vertices: DataFrame | None = None,
+    snapshot_dir: str | None = None,
+    max_rounds: int = 1_000,
 ) -> DataFrame:
     """``(id, component)``: the smallest id of each vertex's connected
-    component, edges taken in both directions, run until nothing changes.
-
-    ``vertices(id)`` adds vertices that may lie on no edge; ``snapshot_dir``
-    keeps every round as in :func:`propagate_labels`."""
-    ids = edge_endpoints(edges)
+    component, edges taken in both directions.
+
+    Alternating large-star and small-star steps (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", SoCC 2014) rewire the
+    edge set until every component is a star around its smallest vertex;
+    that takes about log-many rounds instead of one round per hop of the
+    longest shortest path.  Each round's pairs are stored as Parquet (as
+    ``f0``.. under ``snapshot_dir`` when given, resumable); the loop stops
+    when a round leaves the pairs unchanged.  ``vertices(id)`` adds
+    vertices that may lie on no edge."""
+    spark = edges.sparkSession
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id"))
     if vertices is not None:
-        ids = ids.unionByName(vertices.select("id")).distinct()
-    prepared = prepare_edges(symmetric_edges(edges))
-    return propagate_labels(
-        own_labels(ids), prepared, rounds=None, keep_new_vertices=False, shortcut=True, snapshot_dir=snapshot_dir
-    )
+        ids = ids.unionByName(vertices.select("id"))
+    ids = ids.distinct()
+    pairs, k = _resume(spark, snapshot_dir)
+    if pairs is None:
+        start = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        pairs = _store(start.where(F.col("a") != F.col("b")).distinct(), _round_path(snapshot_dir, 0))
+    while True:
+        if k >= max_rounds:
+            raise RuntimeError(f"components still changing after {max_rounds} rounds")
+        k += 1
+        new = _store(_star_step(pairs), _round_path(snapshot_dir, k))
+        same = (
+            new.select("a", "b", F.lit(1).alias("__n"))
+            .join(pairs.select("a", "b", F.lit(1).alias("__o")), ["a", "b"], "full_outer")
+            .where(F.col("__n").isNull() | F.col("__o").isNull())
+            .isEmpty()
+        )
+        pairs = new
+        if same:
+            break
+    # Every remaining pair is (component minimum, member).
+    parent = pairs.select(F.col("b").alias("id"), F.col("a").alias("__root"))
+    return ids.join(parent, "id", "left").select("id", F.coalesce("__root", "id").alias("component"))
 
 
 def component_sizes(labels: DataFrame, label: str = "component") -> DataFrame:
