@@ -42,3 +42,26 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def recommended_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark settings for running the jobs on a large cluster.
+
+    Shuffle partitions are sized so that each holds about
+    ``target_partition_bytes`` of the input (never fewer than two per core),
+    adaptive execution may coalesce small ones and split skewed ones, and
+    scans read files in splits of the same size.  Apply them when building
+    the session: ``SparkSession.builder.config(map=recommended_conf(...))``.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    }

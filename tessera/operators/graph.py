@@ -192,9 +192,10 @@ def prepare_edges(
     heavy_sources = None
     if above:
         heavy_sources = _materialize(degrees.where(F.col("__deg") > F.lit(threshold)).select(F.col("src").alias("__hid")))
-        if heavy_sources.count() > max_heavy_sources:
-            raise AssertionError("heavy-source list exceeds its bound")
-        if heavy_sources.isEmpty():
+        n_heavy = heavy_sources.count()
+        if n_heavy > max_heavy_sources:
+            raise RuntimeError("heavy-source list exceeds its bound")
+        if n_heavy == 0:
             heavy_sources = None
     if heavy_sources is None:
         light = _checkpoint(dedupe(e.repartition(parts, "src")))

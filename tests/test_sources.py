@@ -101,3 +101,13 @@ def test_lognormal_graph_properties(spark):
     big = lognormal_graph(spark, 100_000, mu=2.0, sigma=0.5, seed=1).groupBy("src").count()
     mean_log = big.agg(F.avg(F.log(F.col("count") + F.lit(0.5)))).first()[0]
     assert abs(mean_log - 2.0) < 0.1
+
+
+def test_recommended_conf_sizes_partitions():
+    from tessera.config import recommended_conf
+
+    conf = recommended_conf(input_bytes=100 << 40, total_cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    small = recommended_conf(input_bytes=1 << 20, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
