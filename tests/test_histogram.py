@@ -133,3 +133,15 @@ def test_histogram_plan_has_one_scan_one_exchange_no_python(spark, tmp_path):
     assert plan.count("FileScan") == 1 or plan.count("Scan parquet") == 1
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_order_histogram(spark):
+    from tessera.operators.histogram import order_histogram
+
+    df = spark.createDataFrame([(3, 1, 1), (1, 1, 1), (1, 2, 2), (None, 2, 2)], PIXELS)
+    hist = color_histogram(df)
+    by_key = [(r["channel"], r["intensity"]) for r in order_histogram(hist, "key").collect()]
+    assert by_key[:3] == [(1, None), (1, 1), (1, 3)]
+    by_freq = [(r["channel"], r["intensity"], r["count"]) for r in order_histogram(hist, "frequency").collect()]
+    assert by_freq[:3] == [(1, 1, 2), (1, 3, 1), (1, None, 1)]
+    assert [r[0] for r in by_freq] == sorted(r[0] for r in by_freq)
