@@ -83,7 +83,7 @@ def test_centroid_candidates(spark, sf_small, table):
     pts = [p for p in table("plane_points") if p[1] is not None and p[2] is not None]
     got = {r["point_id"]: [tuple(c) for c in r["candidates"]] for r in clustering.point_candidates(spark, sf_small).collect()}
     assert len(got) == len(pts)
-    for pid, x, y in pts[:200]:
+    for pid, x, y in pts:
         want = sorted(((x - cx) * (x - cx) + (y - cy) * (y - cy), cx, cy) for _, cx, cy in centers)
         assert got[pid] == want
 
@@ -122,3 +122,47 @@ def test_ten_round_cost_matches_numpy(spark, sf_small, table):
         members = pts[a == j]
         assert got[cid]["size"] == len(members)
         assert abs(got[cid]["sse"] - ((members - cxy[j]) ** 2).sum()) < 1e-6 * max(1.0, got[cid]["sse"])
+
+
+def test_converged_kmeans_matches_numpy(spark, sf_small, table):
+    centers = sorted(table("initial_centroids"))
+    pts = np.array([(x, y) for _, x, y in table("plane_points") if x is not None and y is not None])
+    cxy = np.array([(x, y) for _, x, y in centers])
+    prev = None
+    while True:
+        a = ((pts[:, None, :] - cxy[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        for j in range(len(cxy)):
+            if (a == j).any():
+                cxy[j] = pts[a == j].mean(axis=0)
+        if prev is not None and (prev == a).all():
+            break
+        prev = a
+    got = {r["centroid_id"]: r for r in clustering.converged_centroids(spark, sf_small).collect()}
+    for j, (cid, _, _) in enumerate(centers):
+        assert got[cid]["size"] == int((a == j).sum())
+        assert abs(got[cid]["x"] - cxy[j][0]) < 1e-6 and abs(got[cid]["y"] - cxy[j][1]) < 1e-6
+
+
+def test_generated_graph_distances_match_dijkstra(spark):
+    import heapq
+    import math
+
+    from tessera.sources.generators import lognormal_graph
+
+    edges = [tuple(r) for r in lognormal_graph(spark, 100, seed=0).collect()]
+    got = {r["id"]: r["distance"] for r in graphs.lognormal_distances(spark, 100, source=42, seed=0).collect()}
+    adj = {}
+    for s, d, w in edges:
+        adj.setdefault(s, []).append((d, w))
+    dist = {v: math.inf for v in range(100)}
+    dist[42] = 0.0
+    heap = [(0.0, 42)]
+    while heap:
+        d, v = heapq.heappop(heap)
+        if d > dist[v]:
+            continue
+        for n, w in adj.get(v, []):
+            if d + w < dist[n]:
+                dist[n] = d + w
+                heapq.heappush(heap, (d + w, n))
+    assert got == dist
