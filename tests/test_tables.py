@@ -67,4 +67,7 @@ def duck(sf_small):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, sf_small, duck, job, sql):
-    assert rows(job(spark, sf_small).collect()) == rows(duck.execute(sql).fetchall())
+    df = job(spark, sf_small)
+    assert rows(df.collect()) == rows(duck.execute(sql).fetchall())
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
