@@ -10,8 +10,8 @@ How the loops are laid out for large graphs:
 
 * **Edges are prepared once** (:func:`prepare_edges`): duplicates and
   self-loops removed, then split by out-degree.  Edges of ordinary sources
-  are hash-partitioned by ``src`` and checkpointed, so a round only
-  shuffles the (usually much smaller) set of changed vertices.  Edges of
+  are stored bucketed by ``src``, so a round only shuffles the (usually
+  much smaller) set of changed vertices, or broadcasts it.  Edges of
   *heavy* sources - hubs whose out-degree is a large share of all edges -
   are spread evenly over partitions instead, and the few heavy senders are
   broadcast to them.  The heavy list is bounded by construction (at most
@@ -36,6 +36,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,11 +114,30 @@ def _materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str | None]:
+    """Store ``df`` bucketed by ``key`` as an external table under the
+    checkpoint folder and read it back.
+
+    A bucketed scan reports its hash partitioning to the planner (a
+    checkpointed relation does not, once adaptive execution is on), so a
+    join on ``key`` shuffles only the other side.  Returns the DataFrame
+    and the catalog name to drop when done; falls back to a reliable
+    checkpoint where the catalog refuses new tables."""
+    spark = df.sparkSession
+    name = f"tessera_edges_{uuid.uuid4().hex[:16]}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+    try:
+        df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    except AnalysisException:
+        return _checkpoint(df), None
+    return spark.table(name), name
+
+
 @dataclass
 class PreparedEdges:
     """Distinct, loop-free edges split by source out-degree.
 
-    ``light``: edges of ordinary sources, hash-partitioned by ``src``.
+    ``light``: edges of ordinary sources, bucketed by ``src``.
     ``heavy``: edges of hub sources, spread evenly over partitions.
     ``heavy_sources``: ids of the hubs (bounded, broadcast to ``heavy``).
     ``value``: name of the edge value column (e.g. ``weight``) or None.
@@ -128,6 +148,14 @@ class PreparedEdges:
     heavy_sources: DataFrame | None
     value: str | None
     has_heavy: bool = False
+    tables: tuple[str, ...] = ()
+
+    def release(self) -> None:
+        """Drop the catalog entries of the stored edge tables (their files
+        stay in the checkpoint folder, which the cluster cleans)."""
+        spark = self.light.sparkSession
+        for name in self.tables:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
 
     def heads(self) -> DataFrame:
         """Edge heads as ``id``, one row per edge."""
@@ -198,14 +226,23 @@ def prepare_edges(
         if n_heavy == 0:
             heavy_sources = None
     if heavy_sources is None:
-        light = _checkpoint(dedupe(e.repartition(parts, "src")))
-        return PreparedEdges(light=light, heavy=None, heavy_sources=None, value=value, has_heavy=False)
+        light, name = _bucketed(dedupe(e.repartition(parts, "src")), "src", parts)
+        return PreparedEdges(
+            light=light, heavy=None, heavy_sources=None, value=value, has_heavy=False, tables=(name,) if name else ()
+        )
     marked = e.join(F.broadcast(heavy_sources), F.col("src") == F.col("__hid"), "left")
     light_rows = marked.where(F.col("__hid").isNull()).select(*cols)
     heavy_rows = marked.where(F.col("__hid").isNotNull()).select(*cols)
-    light = _checkpoint(dedupe(light_rows.repartition(parts, "src")))
-    heavy = _checkpoint(dedupe(heavy_rows.repartition(parts, "src", "dst")))
-    return PreparedEdges(light=light, heavy=heavy, heavy_sources=heavy_sources, value=value, has_heavy=True)
+    light, name = _bucketed(dedupe(light_rows.repartition(parts, "src")), "src", parts)
+    heavy = _materialize(dedupe(heavy_rows.repartition(parts, "src", "dst")))
+    return PreparedEdges(
+        light=light,
+        heavy=heavy,
+        heavy_sources=heavy_sources,
+        value=value,
+        has_heavy=True,
+        tables=(name,) if name else (),
+    )
 
 
 # --------------------------------------------------------------------------
@@ -354,17 +391,21 @@ def bounded_labels(
       * ``"endpoints"`` - the vertices are the edge endpoints, each starting
         with its own id; a lone id in no edge does not exist.
     """
+    if vertices not in ("declared", "declared_only", "endpoints"):
+        raise ValueError(f"unknown vertex set {vertices!r}")
     edges = adjacency_edges(adj)
     prepared = prepare_edges(edges)
     # Starting labels may repeat ids: propagate_labels groups them once.
     if vertices == "endpoints":
-        ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-        return propagate_labels(own_labels(ends), prepared, rounds, keep_new_vertices=False, snapshot_dir=snapshot_dir)
-    start = own_labels(adj.select("id"))
-    keep = vertices == "declared"
-    if vertices not in ("declared", "declared_only"):
-        raise ValueError(f"unknown vertex set {vertices!r}")
-    return propagate_labels(start, prepared, rounds, keep_new_vertices=keep, snapshot_dir=snapshot_dir)
+        start = own_labels(edges.select(F.explode(F.array("src", "dst")).alias("id")))
+    else:
+        start = own_labels(adj.select("id"))
+    try:
+        return propagate_labels(
+            start, prepared, rounds, keep_new_vertices=vertices == "declared", snapshot_dir=snapshot_dir
+        )
+    finally:
+        prepared.release()
 
 
 def _star_step(pairs: DataFrame) -> DataFrame:
@@ -495,20 +536,23 @@ def shortest_paths(
     if state is None:
         start = ids.select("id", F.when(is_source, F.lit(0.0)).alias("distance"), is_source.alias("changed"))
         state = _store(start, _round_path(snapshot_dir, 0))
-    while not state.where("changed").isEmpty():
-        if k >= cap:
-            raise RuntimeError(f"distances still changing after {cap} rounds: negative cycle reachable")
-        k += 1
-        senders = state.where("changed").select("id", F.col("distance").alias("value"))
-        offers = prepared.send(senders, lambda d, w: d + w).groupBy(F.col("dst").alias("id")).agg(
-            F.min("msg").alias("__m")
-        )
-        merged = state.join(offers, "id", "left").select(
-            "id",
-            F.least("distance", "__m").alias("distance"),
-            F.coalesce(F.col("__m") < F.col("distance"), F.col("__m").isNotNull()).alias("changed"),
-        )
-        state = _store(merged, _round_path(snapshot_dir, k))
+    try:
+        while not state.where("changed").isEmpty():
+            if k >= cap:
+                raise RuntimeError(f"distances still changing after {cap} rounds: negative cycle reachable")
+            k += 1
+            senders = state.where("changed").select("id", F.col("distance").alias("value"))
+            offers = prepared.send(senders, lambda d, w: d + w).groupBy(F.col("dst").alias("id")).agg(
+                F.min("msg").alias("__m")
+            )
+            merged = state.join(offers, "id", "left").select(
+                "id",
+                F.least("distance", "__m").alias("distance"),
+                F.coalesce(F.col("__m") < F.col("distance"), F.col("__m").isNotNull()).alias("changed"),
+            )
+            state = _store(merged, _round_path(snapshot_dir, k))
+    finally:
+        prepared.release()
     return state.select("id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance"))
 
 
@@ -589,30 +633,33 @@ def iterate_messages(
     ``max_rounds`` is reached.  Returns ``(id, value)``.  ``snapshot_dir``
     keeps every round as ``f0``.. and a rerun resumes from the last one."""
     prepared = prepare_edges(edges.select("src", "dst"))
-    state, k = _resume(vertices.sparkSession, snapshot_dir)
-    if state is None:
-        state = _store(vertices.select("id", "value", F.lit(True).alias("changed")), _round_path(snapshot_dir, 0))
-    elif state.where("changed").isEmpty():
+    try:
+        state, k = _resume(vertices.sparkSession, snapshot_dir)
+        if state is None:
+            state = _store(vertices.select("id", "value", F.lit(True).alias("changed")), _round_path(snapshot_dir, 0))
+        elif state.where("changed").isEmpty():
+            return state.select("id", "value")
+        while max_rounds is None or k < max_rounds:
+            k += 1
+            senders = state.where("changed").select("id", "value")
+            reached = prepared.send(senders, lambda v, _e: v).withColumnRenamed("msg", "__sv")
+            receivers = state.select(F.col("id").alias("__did"), F.col("value").alias("__dv"))
+            trip = reached.join(receivers, F.col("dst") == F.col("__did"), "inner")
+            msgs = trip.select(F.col("dst"), send(F.col("__sv"), F.col("__dv")).alias("__msg")).where(
+                F.col("__msg").isNotNull()
+            )
+            agg = msgs.groupBy(F.col("dst").alias("id")).agg(merge(F.col("__msg")).alias("__merged"))
+            new_value = F.when(F.col("__merged").isNull(), F.col("value")).otherwise(
+                update(F.col("value"), F.col("__merged"))
+            )
+            merged = state.join(agg, "id", "left").select(
+                "id",
+                new_value.alias("value"),
+                (F.col("__merged").isNotNull() & ~new_value.eqNullSafe(F.col("value"))).alias("changed"),
+            )
+            state = _store(merged, _round_path(snapshot_dir, k))
+            if state.where("changed").isEmpty():
+                break
         return state.select("id", "value")
-    while max_rounds is None or k < max_rounds:
-        k += 1
-        senders = state.where("changed").select("id", "value")
-        reached = prepared.send(senders, lambda v, _e: v).withColumnRenamed("msg", "__sv")
-        receivers = state.select(F.col("id").alias("__did"), F.col("value").alias("__dv"))
-        trip = reached.join(receivers, F.col("dst") == F.col("__did"), "inner")
-        msgs = trip.select(F.col("dst"), send(F.col("__sv"), F.col("__dv")).alias("__msg")).where(
-            F.col("__msg").isNotNull()
-        )
-        agg = msgs.groupBy(F.col("dst").alias("id")).agg(merge(F.col("__msg")).alias("__merged"))
-        new_value = F.when(F.col("__merged").isNull(), F.col("value")).otherwise(
-            update(F.col("value"), F.col("__merged"))
-        )
-        merged = state.join(agg, "id", "left").select(
-            "id",
-            new_value.alias("value"),
-            (F.col("__merged").isNotNull() & ~new_value.eqNullSafe(F.col("value"))).alias("changed"),
-        )
-        state = _store(merged, _round_path(snapshot_dir, k))
-        if state.where("changed").isEmpty():
-            break
-    return state.select("id", "value")
+    finally:
+        prepared.release()
