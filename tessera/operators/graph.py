@@ -114,6 +114,16 @@ def _materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _size_conf(spark, key: str) -> int:
+    """A byte-size setting such as ``10485760b`` or ``10MB`` as bytes (-1 if off)."""
+    raw = str(spark.conf.get(key)).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for unit in sorted(units, key=len, reverse=True):
+        if raw.endswith(unit):
+            return int(float(raw[: -len(unit)]) * units[unit])
+    return int(raw)
+
+
 def _bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str | None]:
     """Store ``df`` bucketed by ``key`` as an external table under the
     checkpoint folder and read it back.
@@ -217,6 +227,15 @@ def prepare_edges(
         return df.dropDuplicates(["src", "dst"])
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Bucketing only pays when the edge table is too big to broadcast; a
+    # smaller one is broadcast by the planner, so a checkpoint is enough.
+    row_bytes = 8 * len(cols)
+    broadcast_limit = _size_conf(spark, "spark.sql.autoBroadcastJoinThreshold")
+    bucket = total * row_bytes > broadcast_limit
+
+    def store_light(df: DataFrame) -> tuple[DataFrame, str | None]:
+        return _bucketed(df, "src", parts) if bucket else (_checkpoint(df), None)
+
     heavy_sources = None
     if above:
         heavy_sources = _materialize(degrees.where(F.col("__deg") > F.lit(threshold)).select(F.col("src").alias("__hid")))
@@ -226,14 +245,14 @@ def prepare_edges(
         if n_heavy == 0:
             heavy_sources = None
     if heavy_sources is None:
-        light, name = _bucketed(dedupe(e.repartition(parts, "src")), "src", parts)
+        light, name = store_light(dedupe(e.repartition(parts, "src")))
         return PreparedEdges(
             light=light, heavy=None, heavy_sources=None, value=value, has_heavy=False, tables=(name,) if name else ()
         )
     marked = e.join(F.broadcast(heavy_sources), F.col("src") == F.col("__hid"), "left")
     light_rows = marked.where(F.col("__hid").isNull()).select(*cols)
     heavy_rows = marked.where(F.col("__hid").isNotNull()).select(*cols)
-    light, name = _bucketed(dedupe(light_rows.repartition(parts, "src")), "src", parts)
+    light, name = store_light(dedupe(light_rows.repartition(parts, "src")))
     heavy = _materialize(dedupe(heavy_rows.repartition(parts, "src", "dst")))
     return PreparedEdges(
         light=light,
