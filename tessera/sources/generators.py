@@ -64,8 +64,12 @@ def lognormal_graph(
     mu: float = 4.0,
     sigma: float = 1.3,
     seed: int = 0,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """``(src, dst, weight)`` edges of a random directed graph on ``n`` vertices."""
+    """``(src, dst, weight)`` edges of a random directed graph on ``n`` vertices.
+
+    ``partitions`` sets how many tasks generate vertices (default: the
+    session's default parallelism); each task emits its vertices' edges."""
     if n <= 0:
         raise ValueError("n must be positive")
     seed_col = F.lit(seed).cast("bigint")
@@ -74,7 +78,7 @@ def lognormal_graph(
     u = hashed_uniform(seed_col, F.col("id"), F.lit(-1).cast("bigint")) * F.lit(p_cut)
     z = normal_quantile(u)
     degree = F.least(F.floor(F.exp(F.lit(mu) + F.lit(sigma) * z)), F.lit(n - 1)).cast("bigint")
-    vertices = spark.range(n).select(F.col("id").alias("src"), degree.alias("degree"))
+    vertices = spark.range(0, n, 1, partitions).select(F.col("id").alias("src"), degree.alias("degree"))
     slots = vertices.where(F.col("degree") > 0).select(
         "src", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("degree") - 1)).alias("j")
     )

@@ -111,3 +111,9 @@ def test_recommended_conf_sizes_partitions():
     small = recommended_conf(input_bytes=1 << 20, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_lognormal_graph_does_not_depend_on_partitions(spark):
+    a = sorted(tuple(r) for r in lognormal_graph(spark, 500, seed=9, partitions=1).collect())
+    b = sorted(tuple(r) for r in lognormal_graph(spark, 500, seed=9, partitions=13).collect())
+    assert a == b
