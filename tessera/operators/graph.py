@@ -37,7 +37,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.config import checkpoint_dir
@@ -314,6 +314,15 @@ def _round_path(snapshot_dir: str | None, k: int) -> str | None:
     return f"{snapshot_dir}/f{k}" if snapshot_dir else None
 
 
+def _store_counting(state: DataFrame, snapshot: str | None) -> tuple[DataFrame, int]:
+    """Store a round's state and count its changed rows while writing it:
+    an observed metric rides along the write, so quiescence is detected
+    without a separate job."""
+    obs = Observation(f"changed-{uuid.uuid4().hex[:12]}")
+    stored = _store(state.observe(obs, F.count(F.when(F.col("changed"), True)).alias("n")), snapshot)
+    return stored, int(obs.get["n"])
+
+
 def _store(state: DataFrame, snapshot: str | None) -> DataFrame:
     if snapshot is None:
         return _materialize(state)
@@ -365,10 +374,11 @@ def propagate_labels(
         state = _store(init, _round_path(snapshot_dir, 0))
 
     k = start
+    pending = True  # whether the last stored round changed anything
     while True:
         if rounds is not None and k >= rounds:
             break
-        if rounds is None and k > start and state.where("changed").isEmpty():
+        if rounds is None and not pending:
             break
         if rounds is None and k >= max_rounds:
             raise RuntimeError(f"labels still changing after {max_rounds} rounds")
@@ -380,7 +390,11 @@ def propagate_labels(
             F.least("component", "__m").alias("component"),
             F.coalesce(F.col("__m") < F.col("component"), F.col("__m").isNotNull()).alias("changed"),
         )
-        state = _store(merged, _round_path(snapshot_dir, k))
+        if rounds is None:
+            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k))
+            pending = n_changed > 0
+        else:
+            state = _store(merged, _round_path(snapshot_dir, k))
     return state.where(F.col("component").isNotNull()).select("id", "component")
 
 
@@ -556,7 +570,8 @@ def shortest_paths(
         start = ids.select("id", F.when(is_source, F.lit(0.0)).alias("distance"), is_source.alias("changed"))
         state = _store(start, _round_path(snapshot_dir, 0))
     try:
-        while not state.where("changed").isEmpty():
+        pending = not state.where("changed").isEmpty()
+        while pending:
             if k >= cap:
                 raise RuntimeError(f"distances still changing after {cap} rounds: negative cycle reachable")
             k += 1
@@ -569,7 +584,8 @@ def shortest_paths(
                 F.least("distance", "__m").alias("distance"),
                 F.coalesce(F.col("__m") < F.col("distance"), F.col("__m").isNotNull()).alias("changed"),
             )
-            state = _store(merged, _round_path(snapshot_dir, k))
+            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k))
+            pending = n_changed > 0
     finally:
         prepared.release()
     return state.select("id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance"))
@@ -676,8 +692,8 @@ def iterate_messages(
                 new_value.alias("value"),
                 (F.col("__merged").isNotNull() & ~new_value.eqNullSafe(F.col("value"))).alias("changed"),
             )
-            state = _store(merged, _round_path(snapshot_dir, k))
-            if state.where("changed").isEmpty():
+            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k))
+            if n_changed == 0:
                 break
         return state.select("id", "value")
     finally:
