@@ -112,3 +112,21 @@ def test_join_jobs_write_lines(spark, scratch):
     assert read_text(untyped_out) == "Smith,CSE,1 Main St\n"
     tt = joins.text_table_join_job(spark, emp_txt, dep_txt, os.path.join(scratch, "te"), os.path.join(scratch, "td"))
     assert sorted(tuple(r) for r in tt.collect()) == [("Jones", "EE"), ("Smith", "CSE")]
+
+
+def test_command_line_runs_a_job(scratch):
+    import subprocess
+    import sys
+
+    src = write_text(os.path.join(scratch, "cli-in"), "0,0,255\n0,7,255\n")
+    out = os.path.join(scratch, "cli-out")
+    done = subprocess.run(
+        [sys.executable, "-m", "tessera", "color-histogram-text", src, out],
+        capture_output=True,
+        text=True,
+        timeout=600,
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "4 result rows" in done.stdout
+    assert read_text(out) == "1 0\t2\n2 0\t1\n2 7\t1\n3 255\t2\n"
