@@ -560,8 +560,9 @@ def shortest_paths(
     ids = edge_endpoints(e)
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id")).distinct()
-    ids = _materialize(ids)
-    n_vertices = ids.count()
+    obs = Observation(f"vertices-{uuid.uuid4().hex[:12]}")
+    ids = _materialize(ids.observe(obs, F.count(F.lit(1)).alias("n")))
+    n_vertices = int(obs.get["n"])
     cap = n_vertices if max_rounds is None else max_rounds
     prepared = prepare_edges(e, value="weight")
     is_source = F.col("id") == F.lit(source)
