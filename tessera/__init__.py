@@ -10,6 +10,10 @@ with the cluster.  Sub-packages:
 * ``operators`` - histogram, relational, graph and clustering operators
 * ``plans``     - end-to-end jobs that read tables or files and write results
 * ``streaming`` - incremental (Structured Streaming) versions of the jobs
+* ``config``    - the shared checkpoint folder and recommended cluster settings
+
+``python -m tessera --help`` lists the file-to-file jobs runnable from the
+command line.
 """
 
 __version__ = "0.1.0"
