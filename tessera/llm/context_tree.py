@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tessera.llm.texts import lower_words, stored
 
 DEPTH = 5
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 _AT_ONCE = 2 << 20
 #: Ends a text; words hold no white space, so no word contains it.
 END = b"\n"
@@ -66,10 +67,12 @@ def sequences(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return packed[keep], firsts
 
 
-def _batches(texts: list[list[bytes]]):
-    """Runs of texts of about _AT_ONCE bytes."""
+def _batches(texts: Iterable[str]):
+    """Texts as lists of words, in runs of about _AT_ONCE bytes: the words of
+    a whole block would take several times the memory of its text."""
     run, size = [], 0
-    for words in texts:
+    for text in texts:
+        words = lower_words(text.encode())
         run.append(words)
         size += sum(map(len, words)) + len(words) + DEPTH
         if size >= _AT_ONCE:
@@ -227,7 +230,7 @@ def _gather(parts: int):
         keys, counts, words = [], [], Counter()
         ends = 0
         for learn in (True, False):
-            texts = [lower_words((t or "").encode()) for t in block["text"][block["learn"] == learn]]
+            texts = block["text"][block["learn"] == learn]
             ends += learn * len(texts)
             for batch in _batches(texts):
                 found = pc.value_counts(pa.array(sequences(batch)[0]))
@@ -327,8 +330,7 @@ def _score(tokens: float, distinct: float):
         for blob, n in zip(model["words"], model["word_counts"]):
             counts.update(zip(_words_of(blob), np.frombuffer(n, np.int64).tolist()))
         rows = []
-        texts = [lower_words((t or "").encode()) for t in block["text"]]
-        for batch in _batches(texts):
+        for batch in _batches(block["text"]):
             packed, firsts = sequences(batch)
             at = pc.index_in(pa.array(packed), value_set=known).to_numpy()
             scores = np.add.reduceat(logs[at].astype(float), firsts)
