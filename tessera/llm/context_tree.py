@@ -17,6 +17,7 @@ ever holds the whole model.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -27,12 +28,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.llm.texts import lower_words, stored
+from tessera.llm.texts import lower_words, per_text, stored, struct
 
 DEPTH = 5
-BLOCK_BYTES = 16 << 20
-_AT_ONCE = 2 << 20
+BLOCK_BYTES = 24 << 20
+_AT_ONCE = 1 << 20
 #: Ends a text; words hold no white space, so no word contains it.
 END = b"\n"
 _HALF = math.log(0.5)
@@ -67,12 +69,12 @@ def sequences(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return packed[keep], firsts
 
 
-def _batches(texts: Iterable[str]):
-    """Texts as lists of words, in runs of about _AT_ONCE bytes: the words of
+def _batches(texts: Iterable[bytes]):
+    """Compressed texts as lists of words, in runs of about _AT_ONCE bytes: the words of
     a whole block would take several times the memory of its text."""
     run, size = [], 0
     for text in texts:
-        words = lower_words(text.encode())
+        words = lower_words(zlib.decompress(text))
         run.append(words)
         size += sum(map(len, words)) + len(words) + DEPTH
         if size >= _AT_ONCE:
@@ -363,7 +365,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     parts = max(1, min(4 * blocks, 4096))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)).cast("int"))
+    # Texts are dealt out twice, so they travel compressed.
+    packed = per_text(lambda t: (zlib.compress(t, 1),), struct(text=T.BinaryType()))
+    block = F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)).cast("int")
+    dealt = rows.select("id", packed(F.col("text"))["text"].alias("text"), "learn", block.alias("block"))
     gathered = stored(
         dealt.groupBy("block").applyInPandas(
             _gather(parts), "block int, part int, seqs binary, seq_counts binary, words binary, word_counts binary"
