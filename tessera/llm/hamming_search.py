@@ -33,9 +33,10 @@ def sign_code(vector: Column) -> Column:
 
 
 def segment_layout(n_codes: int) -> list[tuple[int, int]]:
-    """Offsets and widths of segments of about log2(n) bits, at which an
-    index entry holds about one code."""
-    count = max(2, min(8, round(CODE_BITS / max(8.0, math.log2(max(2, n_codes))))))
+    """Offsets and widths of segments of about log2(n) - 3 bits, at which an
+    index entry holds about eight codes.  Wider segments would need a larger
+    radius, and with it many more lookups than they save candidates."""
+    count = max(2, min(8, math.ceil(CODE_BITS / max(8.0, math.log2(max(2, n_codes)) - 3))))
     edges = [CODE_BITS * i // count for i in range(count + 1)]
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
@@ -98,7 +99,9 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     open_codes, nearby, answers = asked, None, None
     for radius in range(max(width for _, width in layout) + 1):
         looked = open_codes.mapInArrow(_lookups(layout, radius), "segment int, value long, code long")
-        hits = looked.join(index, ["segment", "value"]).select("code", "found", "first_id").distinct()
+        # Lookups outnumber the queries they come from, which the planner
+        # can't see: it must not broadcast them.
+        hits = looked.hint("merge").join(index, ["segment", "value"]).select("code", "found", "first_id").distinct()
         hits = hits.withColumn("distance", F.bit_count(F.col("code").bitwiseXOR(F.col("found"))))
         if nearby is not None:
             hits = hits.unionByName(nearby).distinct()
