@@ -156,7 +156,9 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         .otherwise((d[0] > 1) & (d[1] == 1) & (d[2] == 1))
     )
     close = (F.col("src") < F.col("dst")) & (F.bit_count(apart) <= max_distance) & first
-    return known.join(asked, (known["key"] == asked["key"]) & close).select("src", "dst")
+    # Keys outnumber fingerprints, which the planner can't see: it must not
+    # broadcast them.
+    return known.hint("merge").join(asked, (known["key"] == asked["key"]) & close).select("src", "dst")
 
 
 def near_duplicates(
