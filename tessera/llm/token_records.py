@@ -19,6 +19,7 @@ import re
 import struct as binary
 import uuid
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 1_000_000
 _LONGEST_KEPT = 48
 
 
@@ -44,11 +45,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.packer = {2: "H", 4: "I"}[self.width]
         self.ids: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a text, packed as ``dtype``."""
+        """The ids of a text as integers of ``width`` bytes."""
         words = text.split()
         found = list(map(self.ids.get, words))
         if None in found:
@@ -56,7 +58,7 @@ class WordEncoder:
                 self.ids.clear()
             new = list({words[i] for i, ids in enumerate(found) if ids is None})
             encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            packed = {w: np.array(e.ids, dtype=self.dtype).tobytes() for w, e in zip(new, encoded)}
+            packed = {w: array(self.packer, e.ids).tobytes() for w, e in zip(new, encoded)}
             found = [packed[w] if ids is None else ids for w, ids in zip(words, found)]
             self.ids.update((w, ids) for w, ids in packed.items() if len(w) <= _LONGEST_KEPT)
         return b"".join(found)
@@ -114,7 +116,7 @@ def write_token_records(
     first, and rows that repeat an id follow each other in no set order."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("__text"))
-    width = word_encoder(tokenizer).dtype.itemsize
+    width = word_encoder(tokenizer).width
     end = end_id.to_bytes(width, "little")
     filesystem, root = _open(folder)
     filesystem.create_dir(f"{root}/records", recursive=True)
