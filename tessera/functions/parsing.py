@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 # An optional minus sign followed by ASCII digits and nothing else
 # (\z: the very end; Java's $ would also match before a final CR or LF).
 INTEGER_PATTERN = r"^-?[0-9]+\z"
-# Leading or trailing spaces, tabs and carriage returns.
-BLANKS_PATTERN = r"^[ \t\r]+|[ \t\r]+\z"
+BLANKS = " \t\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_blanks(c: Column | str) -> Column:
     """Remove spaces, tabs and carriage returns at both ends of a string."""
-    return F.regexp_replace(_col(c), BLANKS_PATTERN, "")
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def is_integer_text(c: Column | str) -> Column:

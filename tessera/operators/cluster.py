@@ -143,16 +143,18 @@ def kmeans(
     points: DataFrame,
     centroids: DataFrame | Sequence[Centroid],
     rounds: int | None = 10,
-    max_rounds: int = 1000,
+    max_rounds: int | None = None,
+    max_centroids: int = MAX_CENTROIDS,
 ) -> KMeansResult:
     """Lloyd's algorithm from the given starting centroids.
 
     A round assigns every point to its nearest centroid and moves each
     centroid with points to their mean; an empty centroid stays put.
     ``rounds`` fixes the round count; ``None`` runs until a round changes no
-    point's centroid (failing after ``max_rounds``).  The points are
-    persisted for the loop and released afterwards."""
-    centers = read_centroids(centroids) if isinstance(centroids, DataFrame) else list(centroids)
+    point's centroid (with ``max_rounds`` set, it fails after that many).  The
+    points are persisted for the loop and released afterwards.  Centroids are
+    part of every task; more than ``max_centroids`` are refused."""
+    centers = read_centroids(centroids, max_centroids) if isinstance(centroids, DataFrame) else list(centroids)
     pts = usable_points(points).select("x", "y").persist()
     try:
         previous: list[Centroid] | None = None
@@ -167,7 +169,7 @@ def kmeans(
                 return KMeansResult(moved, sizes, centers, k)
             if rounds is None and previous is not None and sum(int(r["chg"]) for r in stats.values()) == 0:
                 return KMeansResult(moved, sizes, centers, k)
-            if rounds is None and k >= max_rounds:
+            if rounds is None and max_rounds is not None and k >= max_rounds:
                 raise RuntimeError(f"assignments still changing after {max_rounds} rounds")
             previous, centers = centers, moved
     finally:

@@ -36,7 +36,6 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -95,13 +94,6 @@ def symmetric_edges(edges: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint that keeps the output partitioning; used for
-    tables prepared once (the edge tables)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _materialize(df: DataFrame) -> DataFrame:
     """Write a loop state as Parquet under the checkpoint folder and read it
     back.  Unlike ``checkpoint()``, the re-read table's size estimate comes
@@ -114,32 +106,18 @@ def _materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _size_conf(spark, key: str) -> int:
-    """A byte-size setting such as ``10485760b`` or ``10MB`` as bytes (-1 if off)."""
-    raw = str(spark.conf.get(key)).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for unit in sorted(units, key=len, reverse=True):
-        if raw.endswith(unit):
-            return int(float(raw[: -len(unit)]) * units[unit])
-    return int(raw)
-
-
-def _bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str | None]:
+def _bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str]:
     """Store ``df`` bucketed by ``key`` as an external table under the
     checkpoint folder and read it back.
 
     A bucketed scan reports its hash partitioning to the planner (a
     checkpointed relation does not, once adaptive execution is on), so a
     join on ``key`` shuffles only the other side.  Returns the DataFrame
-    and the catalog name to drop when done; falls back to a reliable
-    checkpoint where the catalog refuses new tables."""
+    and the catalog name to drop when done."""
     spark = df.sparkSession
     name = f"tessera_edges_{uuid.uuid4().hex[:16]}"
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}"
-    try:
-        df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
-    except AnalysisException:
-        return _checkpoint(df), None
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
     return spark.table(name), name
 
 
@@ -227,15 +205,6 @@ def prepare_edges(
         return df.dropDuplicates(["src", "dst"])
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Bucketing only pays when the edge table is too big to broadcast; a
-    # smaller one is broadcast by the planner, so a checkpoint is enough.
-    row_bytes = 8 * len(cols)
-    broadcast_limit = _size_conf(spark, "spark.sql.autoBroadcastJoinThreshold")
-    bucket = total * row_bytes > broadcast_limit
-
-    def store_light(df: DataFrame) -> tuple[DataFrame, str | None]:
-        return _bucketed(df, "src", parts) if bucket else (_checkpoint(df), None)
-
     heavy_sources = None
     if above:
         heavy_sources = _materialize(degrees.where(F.col("__deg") > F.lit(threshold)).select(F.col("src").alias("__hid")))
@@ -245,14 +214,14 @@ def prepare_edges(
         if n_heavy == 0:
             heavy_sources = None
     if heavy_sources is None:
-        light, name = store_light(dedupe(e.repartition(parts, "src")))
+        light, name = _bucketed(dedupe(e.repartition(parts, "src")), "src", parts)
         return PreparedEdges(
-            light=light, heavy=None, heavy_sources=None, value=value, has_heavy=False, tables=(name,) if name else ()
+            light=light, heavy=None, heavy_sources=None, value=value, has_heavy=False, tables=(name,)
         )
     marked = e.join(F.broadcast(heavy_sources), F.col("src") == F.col("__hid"), "left")
     light_rows = marked.where(F.col("__hid").isNull()).select(*cols)
     heavy_rows = marked.where(F.col("__hid").isNotNull()).select(*cols)
-    light, name = store_light(dedupe(light_rows.repartition(parts, "src")))
+    light, name = _bucketed(dedupe(light_rows.repartition(parts, "src")), "src", parts)
     heavy = _materialize(dedupe(heavy_rows.repartition(parts, "src", "dst")))
     return PreparedEdges(
         light=light,
@@ -260,7 +229,7 @@ def prepare_edges(
         heavy_sources=heavy_sources,
         value=value,
         has_heavy=True,
-        tables=(name,) if name else (),
+        tables=(name,),
     )
 
 
@@ -289,20 +258,26 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
     df.write.parquet(attempt)
+    commit_folder(spark, attempt, path)
+    return spark.read.parquet(path)
+
+
+def commit_folder(spark, attempt: str, path: str) -> None:
+    """Give a completely written folder its final name."""
     src, fs = _hadoop_path(spark, attempt)
     dst, _ = _hadoop_path(spark, path)
     if not fs.rename(src, dst):
-        raise RuntimeError(f"could not commit snapshot {path}")
-    return spark.read.parquet(path)
+        raise RuntimeError(f"could not commit {path}")
 
 
-def _resume(spark, snapshot_dir: str | None) -> tuple[DataFrame | None, int]:
-    """The last complete round snapshot under ``snapshot_dir`` and its round."""
+def _resume(spark, snapshot_dir: str | None, rounds: int | None = None) -> tuple[DataFrame | None, int]:
+    """The last complete round snapshot under ``snapshot_dir`` and its round,
+    none later than ``rounds``."""
     if snapshot_dir is None:
         return None, 0
     last = None
     k = 0
-    while snapshot_exists(spark, f"{snapshot_dir}/f{k}"):
+    while (rounds is None or k <= rounds) and snapshot_exists(spark, f"{snapshot_dir}/f{k}"):
         last = k
         k += 1
     if last is None:
@@ -335,7 +310,7 @@ def propagate_labels(
     rounds: int | None = 5,
     keep_new_vertices: bool = True,
     snapshot_dir: str | None = None,
-    max_rounds: int = 10_000,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Minimum-label propagation along directed edges.
 
@@ -346,7 +321,7 @@ def propagate_labels(
     starting label that reaches it along at most k edges.
 
     * ``rounds`` - stop after this many rounds even if labels still change;
-      ``None`` runs until no label changes (at most ``max_rounds``).
+      ``None`` runs until no label changes (or fails after ``max_rounds``, if set).
     * ``keep_new_vertices`` - a vertex that is not in ``labels`` but receives
       an offer joins with that label (it never offers its own id); when
       False such offers are dropped.
@@ -361,7 +336,7 @@ def propagate_labels(
     execution broadcasts them and the state is not shuffled at all.
     """
     spark = labels.sparkSession
-    state, start = _resume(spark, snapshot_dir)
+    state, start = _resume(spark, snapshot_dir, rounds)
     if state is None:
         # One grouped minimum removes repeated starting rows and, when new
         # vertices may join, adds every edge head not yet labelled with a
@@ -380,7 +355,7 @@ def propagate_labels(
             break
         if rounds is None and not pending:
             break
-        if rounds is None and k >= max_rounds:
+        if rounds is None and max_rounds is not None and k >= max_rounds:
             raise RuntimeError(f"labels still changing after {max_rounds} rounds")
         k += 1
         senders = state.where("changed").select("id", F.col("component").alias("value"))
@@ -448,13 +423,13 @@ def _star_step(pairs: DataFrame) -> DataFrame:
     Large-star: every vertex u links each larger neighbour to the smallest
     of u and its neighbours.  Small-star: every vertex links itself and its
     smaller neighbours to the smallest of them.  Both are grouped minima
-    and one join on the vertex, partially aggregated before the shuffle;
-    a hub's many rows meet a single minimum row, which adaptive skew
-    handling splits across tasks."""
+    and one join on the vertex, partially aggregated before the shuffle.  The
+    minima are stored first: only then can adaptive execution split the many
+    rows of a hub over several tasks."""
     sym = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    large_min = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    large_min = _materialize(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     large = sym.join(large_min, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
     small_min = large.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
     small = large.join(small_min, large["hi"] == small_min["u"]).select(F.col("lo").alias("x"), F.col("m").alias("y"))
@@ -470,7 +445,7 @@ def connected_components(
     edges: DataFrame,
     vertices: DataFrame | None = None,
     snapshot_dir: str | None = None,
-    max_rounds: int = 1_000,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """``(id, component)``: the smallest id of each vertex's connected
     component, edges taken in both directions.
@@ -492,20 +467,21 @@ def connected_components(
     if pairs is None:
         start = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         pairs = _store(start.where(F.col("a") != F.col("b")).distinct(), _round_path(snapshot_dir, 0))
+    before = None
     while True:
-        if k >= max_rounds:
+        if max_rounds is not None and k >= max_rounds:
             raise RuntimeError(f"components still changing after {max_rounds} rounds")
         k += 1
-        new = _store(_star_step(pairs), _round_path(snapshot_dir, k))
-        same = (
-            new.select("a", "b", F.lit(1).alias("__n"))
-            .join(pairs.select("a", "b", F.lit(1).alias("__o")), ["a", "b"], "full_outer")
-            .where(F.col("__n").isNull() | F.col("__o").isNull())
-            .isEmpty()
-        )
-        pairs = new
-        if same:
+        # Distinct pairs are compared by their number and a 128-bit checksum,
+        # observed while they are written.
+        obs = Observation(f"pairs-{uuid.uuid4().hex[:12]}")
+        checks = (F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a")))
+        step = _star_step(pairs).observe(obs, *(c.alias(f"c{i}") for i, c in enumerate(checks)))
+        pairs = _store(step, _round_path(snapshot_dir, k))
+        after = obs.get
+        if after == before or not after["c0"]:
             break
+        before = after
     # Every remaining pair is (component minimum, member).
     parent = pairs.select(F.col("b").alias("id"), F.col("a").alias("__root"))
     return ids.join(parent, "id", "left").select("id", F.coalesce("__root", "id").alias("component"))
@@ -596,9 +572,9 @@ def path_parents(edges: DataFrame, distances: DataFrame, source: int, weight: st
     """``(id, parent, distance)`` for every vertex reached from ``source``
     (the source itself excluded): the smallest predecessor ``p`` with an
     edge ``p -> id`` such that ``distance(p) + weight = distance(id)``.
-    Following parents from any vertex walks a cheapest path back to the
-    source.  Two joins of the edges with the distances and a grouped
-    minimum, partially aggregated before the shuffle."""
+    Of those, only predecessors fewer steps from the source count, so
+    following parents from any vertex walks a cheapest path back to the
+    source even where edges cost nothing."""
     finite = distances.where(F.col("distance") < F.lit(INFINITY))
     d_src = finite.select(F.col("id").alias("__p"), F.col("distance").alias("__pd"))
     d_dst = finite.where(F.col("id") != F.lit(source)).select(F.col("id").alias("__v"), F.col("distance").alias("__vd"))
@@ -610,9 +586,12 @@ def path_parents(edges: DataFrame, distances: DataFrame, source: int, weight: st
         .join(d_dst, F.col("dst") == F.col("__v"), "inner")
         .where(F.col("__pd") + F.col("__w") == F.col("__vd"))
     )
-    return tight.groupBy(F.col("__v").alias("id")).agg(
-        F.min("__p").alias("parent"), F.first("__vd").alias("distance")
-    )
+    tight = _materialize(tight.select("src", "dst", "__vd", F.lit(1.0).alias("step")))
+    steps = shortest_paths(tight, source, "step")
+    near = steps.select(F.col("id").alias("__p"), F.col("distance").alias("__ps"))
+    far = steps.select(F.col("id").alias("__v"), F.col("distance").alias("__vs"))
+    closer = tight.join(near, F.col("src") == F.col("__p")).join(far, F.col("dst") == F.col("__v")).where("__ps < __vs")
+    return closer.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("parent"), F.first("__vd").alias("distance"))
 
 
 def reach_summary(distances: DataFrame, source: int) -> DataFrame:
@@ -670,7 +649,7 @@ def iterate_messages(
     keeps every round as ``f0``.. and a rerun resumes from the last one."""
     prepared = prepare_edges(edges.select("src", "dst"))
     try:
-        state, k = _resume(vertices.sparkSession, snapshot_dir)
+        state, k = _resume(vertices.sparkSession, snapshot_dir, max_rounds)
         if state is None:
             state = _store(vertices.select("id", "value", F.lit(True).alias("changed")), _round_path(snapshot_dir, 0))
         elif state.where("changed").isEmpty():

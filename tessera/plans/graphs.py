@@ -9,12 +9,14 @@ may have several lines and neighbours may have no line of their own.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import fresh_dir, table_path
 from tessera.operators.graph import (
+    commit_folder,
     adjacency_edges,
     bounded_labels,
     component_sizes,
@@ -174,12 +176,9 @@ def component_sizes_job(spark: SparkSession, input_path: str, output_path: str,
     labels = bounded_labels(adj, rounds=rounds, vertices="declared", snapshot_dir=f"{output_path}/rounds")
     sizes = component_sizes(labels)
     if not snapshot_exists(spark, f"{output_path}/sizes"):
-        write_lines(
-            sizes,
-            f"{output_path}/sizes",
-            F.concat_ws("\t", "component", "size").alias("value"),
-            order_by=["component"],
-        )
+        attempt = f"{output_path}/sizes.attempt-{uuid.uuid4().hex[:12]}"
+        write_lines(sizes, attempt, F.concat_ws("\t", "component", "size").alias("value"), order_by=["component"])
+        commit_folder(spark, attempt, f"{output_path}/sizes")
     return sizes
 
 
@@ -433,16 +432,6 @@ SELECT COUNT(*) AS vertices,
 FROM ({SHORTEST_PATHS_SQL})
 """
 
-PATH_PARENTS_SQL = f"""
-WITH d AS ({SHORTEST_PATHS_SQL})
-SELECT v.id, MIN(p.id) AS parent, v.distance
-FROM links l JOIN d p ON l.src_id = p.id JOIN d v ON l.dst_id = v.id
-WHERE l.weight IS NOT NULL AND l.src_id <> l.dst_id AND v.id <> 42
-  AND p.distance < CAST('inf' AS DOUBLE) AND v.distance < CAST('inf' AS DOUBLE)
-  AND p.distance + l.weight = v.distance
-GROUP BY v.id, v.distance
-"""
-
 LABEL_ROUND_PROFILE_SQL = f"""
 WITH s AS ({LABEL_SNAPSHOTS_SQL})
 SELECT c.round, COUNT(*) AS vertices,

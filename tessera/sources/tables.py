@@ -49,7 +49,8 @@ def create_text_table(
     """Register a typed table stored as ``sep``-delimited text at ``location``.
 
     Blanks in text values are kept as written (the CSV writer would trim
-    them by default)."""
+    them by default).  Only a line feed ends a row, and NULL is stored as
+    ``\\N``, so a row of NULLs is not an empty line."""
     cols = []
     for col, dtype in schema:
         if dtype.lower() not in _TYPES:
@@ -57,7 +58,8 @@ def create_text_table(
         cols.append(f"{_ident(col)} {dtype.upper()}")
     spark.sql(
         f"CREATE TABLE {_ident(name)} ({', '.join(cols)}) USING csv "
-        f"OPTIONS (sep {_literal(sep)}, ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
+        f"OPTIONS (sep {_literal(sep)}, ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', "
+        "lineSep '\\n', nullValue '\\\\N') "
         f"LOCATION {_literal(location)}"
     )
 

@@ -10,7 +10,8 @@ from tessera.operators.histogram import color_histogram
 from tessera.plans import graphs, histograms, joins
 from tessera.plans.histograms import read_histogram_table, upsert_histogram
 
-SMALL_GRAPH = "0,8,9\n1,3,4,6\n2,3,4\n3,1,2\n4,1,2\n5,6\n6,1,5,7\n7,6\n8,0\n9,0\n"
+# A ring of six vertices and a star of four.
+SMALL_GRAPH = "1,2,6\n2,1,3\n3,2,4\n4,3,5\n5,4,6\n6,5,1\n7,10\n8,10\n9,10\n10,7,8,9\n"
 
 
 def write_text(folder, text, name="part.txt"):
@@ -75,11 +76,14 @@ def test_chained_graph_job_snapshots_lines_and_rerun(spark, scratch):
     src = write_text(os.path.join(scratch, "graph"), SMALL_GRAPH)
     out = os.path.join(scratch, "out")
     sizes = graphs.component_sizes_job(spark, src, out)
-    assert sorted(tuple(r) for r in sizes.collect()) == [(0, 3), (1, 7)]
-    assert read_text(os.path.join(out, "sizes")) == "0\t3\n1\t7\n"
+    assert sorted(tuple(r) for r in sizes.collect()) == [(1, 6), (7, 4)]
+    assert read_text(os.path.join(out, "sizes")) == "1\t6\n7\t4\n"
     assert all(os.path.exists(os.path.join(out, "rounds", f"f{k}", "_SUCCESS")) for k in range(6))
+    # A stop while the sizes are written leaves no finished folder behind.
+    os.rename(os.path.join(out, "sizes"), os.path.join(out, "sizes.attempt-stopped"))
     rerun = graphs.component_sizes_job(spark, src, out)
-    assert sorted(tuple(r) for r in rerun.collect()) == [(0, 3), (1, 7)]
+    assert read_text(os.path.join(out, "sizes")) == "1\t6\n7\t4\n"
+    assert sorted(tuple(r) for r in rerun.collect()) == [(1, 6), (7, 4)]
 
 
 def test_declared_only_and_edge_graph_jobs(spark, scratch):
@@ -95,23 +99,23 @@ def test_declared_only_and_edge_graph_jobs(spark, scratch):
 
 def test_join_jobs_write_lines(spark, scratch):
     # Employee and department rows made up for the test.
-    emp = spark.createDataFrame([("Smith", 1, "1 Main St, Town"), ("Jones", 2, None), ("Lee", None, "x")],
+    emp = spark.createDataFrame([("Brandt", 4, "9 Quay Rd, Harbour"), ("Haddad", 6, None), ("Reyes", None, "x")],
                                 "name STRING, dno INT, address STRING")
-    dep = spark.createDataFrame([("CSE", 1), ("EE", 2)], "name STRING, dno INT")
+    dep = spark.createDataFrame([("Glazing", 4), ("Masonry", 6)], "name STRING, dno INT")
     emp_path, dep_path = os.path.join(scratch, "e"), os.path.join(scratch, "d")
     emp.write.parquet(emp_path)
     dep.write.parquet(dep_path)
     out = os.path.join(scratch, "joined")
     joins.employee_department_join_job(spark, emp_path, dep_path, out)
-    assert sorted(read_text(out).splitlines()) == ["Jones EE", "Smith CSE"]
-    emp_txt = write_text(os.path.join(scratch, "et"), "Smith,1,1 Main St, Town\nJones,02,\nLee,,x\n")
-    dep_txt = write_text(os.path.join(scratch, "dt"), "CSE,1\nEE,2\n")
+    assert sorted(read_text(out).splitlines()) == ["Brandt Glazing", "Haddad Masonry"]
+    emp_txt = write_text(os.path.join(scratch, "et"), "Brandt,4,9 Quay Rd, Harbour\nHaddad,06,\nReyes,,x\n")
+    dep_txt = write_text(os.path.join(scratch, "dt"), "Glazing,4\nMasonry,6\n")
     untyped_out = os.path.join(scratch, "untyped")
     rows = joins.untyped_join_job(spark, emp_txt, dep_txt, untyped_out)
-    assert sorted(tuple(r) for r in rows.collect()) == [("Smith", "CSE", "1 Main St")]
-    assert read_text(untyped_out) == "Smith,CSE,1 Main St\n"
+    assert sorted(tuple(r) for r in rows.collect()) == [("Brandt", "Glazing", "9 Quay Rd")]
+    assert read_text(untyped_out) == "Brandt,Glazing,9 Quay Rd\n"
     tt = joins.text_table_join_job(spark, emp_txt, dep_txt, os.path.join(scratch, "te"), os.path.join(scratch, "td"))
-    assert sorted(tuple(r) for r in tt.collect()) == [("Jones", "EE"), ("Smith", "CSE")]
+    assert sorted(tuple(r) for r in tt.collect()) == [("Brandt", "Glazing"), ("Haddad", "Masonry")]
 
 
 def test_command_line_runs_a_job(scratch):

@@ -6,10 +6,10 @@ DEP = "name STRING, dno INT"
 
 
 def test_sample_join(spark):
-    emp = spark.createDataFrame([("Smith", 1, "a"), ("Mary", 1, "b"), ("Jones", 2, "c")], EMP)
-    dep = spark.createDataFrame([("CSE", 1), ("EE", 2)], DEP)
+    emp = spark.createDataFrame([("Brandt", 4, "a"), ("Reyes", 4, "b"), ("Haddad", 6, "c")], EMP)
+    dep = spark.createDataFrame([("Glazing", 4), ("Masonry", 6)], DEP)
     got = sorted(tuple(r) for r in employee_department(emp, dep).collect())
-    assert got == [("Jones", "EE"), ("Mary", "CSE"), ("Smith", "CSE")]
+    assert got == [("Brandt", "Glazing"), ("Haddad", "Masonry"), ("Reyes", "Glazing")]
 
 
 def test_join_multiplicity_and_nulls(spark):

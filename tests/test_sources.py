@@ -117,3 +117,12 @@ def test_lognormal_graph_does_not_depend_on_partitions(spark):
     a = sorted(tuple(r) for r in lognormal_graph(spark, 500, seed=9, partitions=1).collect())
     b = sorted(tuple(r) for r in lognormal_graph(spark, 500, seed=9, partitions=13).collect())
     assert a == b
+
+
+def test_text_table_keeps_null_rows_and_carriage_returns(spark, scratch):
+    create_text_table(spark, "odd_rows", [("name", "string")], f"{scratch}/odd")
+    rows = [(None,), ("a\rb",), ("",), (" c ",), ("N",)]
+    spark.createDataFrame(rows, "name string").write.insertInto("odd_rows")
+    found = [r["name"] for r in spark.table("odd_rows").collect()]
+    drop_table(spark, "odd_rows")
+    assert len(found) == 5 and found.count(None) == 1 and {"a\rb", " c ", "N"} <= set(found)

@@ -41,7 +41,6 @@ CASES = [
     (graphs.link_reach_summary, graphs.REACH_SUMMARY_SQL),
     (clustering.nearest_initial_centroid, clustering.NEAREST_INITIAL_CENTROID_SQL),
     (histograms.pixel_channel_summary, histograms.CHANNEL_SUMMARY_SQL),
-    (graphs.link_path_parents, graphs.PATH_PARENTS_SQL),
     (graphs.label_round_profile, graphs.LABEL_ROUND_PROFILE_SQL),
 ]
 
