@@ -96,24 +96,26 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     asked = stored(queries.where(known).select("code").distinct(), "query-codes")
     needed = min(k, members.count())
 
-    open_codes, nearby, answers = asked, None, None
+    open_codes, nearby, answers = asked.withColumn("bound", F.lit(CODE_BITS)), None, None
     for radius in range(max(width for _, width in layout) + 1):
-        looked = open_codes.mapInArrow(_lookups(layout, radius), "segment int, value long, code long")
+        looked = open_codes.mapInArrow(_lookups(layout, radius), "segment int, value long, code long, bound int")
+        apart = F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
         # Lookups outnumber the queries they come from, which the planner
-        # can't see: it must not broadcast them.
-        hits = looked.hint("merge").join(index, ["segment", "value"]).select("code", "found", "first_id").distinct()
-        hits = hits.withColumn("distance", F.bit_count(F.col("code").bitwiseXOR(F.col("found"))))
+        # can't see: it must not broadcast them.  The join verifies whole
+        # codes itself, so only what can still be among the nearest leaves it.
+        near = (looked["segment"] == index["segment"]) & (looked["value"] == index["value"]) & (apart <= F.col("bound"))
+        hits = looked.hint("merge").join(index, near).select("code", "found", "first_id", apart.alias("distance"))
         if nearby is not None:
-            hits = hits.unionByName(nearby).distinct()
-        best = stored(_smallest(hits, k, ["code"], ["distance", "first_id"]).drop("rank"), "nearest-codes")
+            hits = hits.unionByName(nearby)
+        best = stored(_smallest(hits.distinct(), k, ["code"], ["distance", "first_id"]).drop("rank"), "nearest-codes")
         ids = members.select(F.col("code").alias("found"), "id")
-        ranked = _smallest(best.join(ids, "found"), k, ["code"], ["distance", "id"])
+        state = stored(_smallest(best.join(ids, "found"), k, ["code"], ["distance", "id"]), "nearest-rows")
         covered = len(layout) * (radius + 1) - 1
-        state = stored(ranked, "nearest-rows")
-        done = state.where((F.col("rank") == needed) & (F.col("distance") <= covered)).select("code")
-        finished = state.join(done, "code", "left_semi").select("code", "rank", "id", "distance")
+        last = state.where(F.col("rank") == needed).select("code", F.col("distance").alias("bound"))
+        finished = state.join(last.where(F.col("bound") <= covered), "code", "left_semi").select("code", "rank", "id", "distance")
         answers = finished if answers is None else answers.unionByName(finished)
-        open_codes = stored(open_codes.join(done, "code", "left_anti"), "open-codes")
+        bounds = open_codes.select("code").join(last, "code", "left").select("code", F.coalesce("bound", F.lit(CODE_BITS)).alias("bound"))
+        open_codes = stored(bounds.where(F.col("bound") > covered), "open-codes")
         if open_codes.isEmpty():
             break
         nearby = best.join(open_codes, "code", "left_semi")
