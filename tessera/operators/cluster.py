@@ -133,6 +133,9 @@ class KMeansResult:
     sizes: dict[int, int]
     assigned_with: list[Centroid]
     rounds: int
+    #: Points that changed centroid in each round; only counted when running
+    #: until none does.  All points count in the first.
+    changes: tuple[int, ...] = ()
 
     def to_frame(self, spark) -> DataFrame:
         rows = [(c.centroid_id, c.x, c.y, int(self.sizes.get(c.centroid_id, 0))) for c in self.centroids]
@@ -158,7 +161,7 @@ def kmeans(
     pts = usable_points(points).select("x", "y").persist()
     try:
         previous: list[Centroid] | None = None
-        k = 0
+        k, changes = 0, []
         while True:
             # Change counts are only needed to detect convergence.
             stats = _round_stats(pts, centers, previous if rounds is None else None)
@@ -167,8 +170,9 @@ def kmeans(
             sizes = {cid: int(r["n"]) for cid, r in stats.items()}
             if rounds is not None and k >= rounds:
                 return KMeansResult(moved, sizes, centers, k)
-            if rounds is None and previous is not None and sum(int(r["chg"]) for r in stats.values()) == 0:
-                return KMeansResult(moved, sizes, centers, k)
+            changes.append(sum(int(r["chg"]) for r in stats.values()))
+            if rounds is None and changes[-1] == 0:
+                return KMeansResult(moved, sizes, centers, k, tuple(changes))
             if rounds is None and max_rounds is not None and k >= max_rounds:
                 raise RuntimeError(f"assignments still changing after {max_rounds} rounds")
             previous, centers = centers, moved

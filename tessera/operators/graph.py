@@ -508,6 +508,39 @@ def components_summary(labels: DataFrame) -> DataFrame:
     )
 
 
+def triangle_counts(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+    """``(id, degree, triangles, coefficient)`` of every vertex, edges taken
+    without direction, repeats and self-loops ignored.
+
+    ``coefficient`` is the share of a vertex's pairs of neighbours that are
+    neighbours themselves, NULL below two neighbours.  Every edge points to
+    its end of higher degree, so no vertex has more than sqrt(2 * edges)
+    edges leaving it and a hub's neighbours are never paired with each other.
+    ``vertices(id)`` adds vertices that may lie on no edge."""
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    if vertices is not None:
+        ids = ids.unionByName(vertices.select("id"))
+    pairs = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    pairs = _materialize(pairs.distinct())
+    degrees = _materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree")))
+    ends = [degrees.select(F.col("id").alias(end), F.struct("degree", "id").alias(f"{end}_rank")) for end in ("a", "b")]
+    ranked = pairs.join(ends[0], "a").join(ends[1], "b")
+    pointed = _materialize(
+        ranked.select(F.least("a_rank", "b_rank").alias("low"), F.greatest("a_rank", "b_rank").alias("high")).select(
+            F.col("low.id").alias("low"), F.col("high.id").alias("high"), F.col("high.degree").alias("high_degree")
+        )
+    )
+    first = pointed.select("low", F.col("high").alias("mid"), F.struct("high_degree", "high").alias("mid_rank"))
+    second = pointed.select("low", F.col("high").alias("top"), F.struct("high_degree", "high").alias("top_rank"))
+    wedges = first.join(second, "low").where("mid_rank < top_rank").select("low", "mid", "top")
+    closing = pointed.select(F.col("low").alias("mid"), F.col("high").alias("top"))
+    corners = wedges.join(closing, ["mid", "top"]).select(F.explode(F.array("low", "mid", "top")).alias("id"))
+    found = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    counted = ids.distinct().join(degrees, "id", "left").join(found, "id", "left").na.fill(0, ["degree", "triangles"])
+    possible = F.col("degree") * (F.col("degree") - 1) / 2
+    return counted.select("id", "degree", "triangles", F.when(F.col("degree") > 1, F.col("triangles") / possible).alias("coefficient"))
+
+
 # --------------------------------------------------------------------------
 # Shortest paths and general message iteration
 # --------------------------------------------------------------------------
@@ -515,13 +548,14 @@ def components_summary(labels: DataFrame) -> DataFrame:
 
 def shortest_paths(
     edges: DataFrame,
-    source: int,
+    source: int | DataFrame,
     weight: str = "weight",
     vertices: DataFrame | None = None,
     max_rounds: int | None = None,
     snapshot_dir: str | None = None,
 ) -> DataFrame:
-    """Directed single-source distances ``(id, distance)``.
+    """Directed distances ``(id, distance)`` from a source vertex, or from the
+    nearest of several when ``source`` is a table ``(id)``.
 
     Vertices are the edge endpoints (all rows, also those with a NULL
     weight) plus ``vertices(id)`` if given; edges with a NULL weight are not
@@ -541,10 +575,14 @@ def shortest_paths(
     n_vertices = int(obs.get["n"])
     cap = n_vertices if max_rounds is None else max_rounds
     prepared = prepare_edges(e, value="weight")
-    is_source = F.col("id") == F.lit(source)
     state, k = _resume(edges.sparkSession, snapshot_dir)
     if state is None:
-        start = ids.select("id", F.when(is_source, F.lit(0.0)).alias("distance"), is_source.alias("changed"))
+        if isinstance(source, DataFrame):
+            given = source.select("id", F.lit(True).alias("__given")).distinct()
+            start, is_source = ids.join(given, "id", "left"), F.col("__given").isNotNull()
+        else:
+            start, is_source = ids, F.col("id") == F.lit(source)
+        start = start.select("id", F.when(is_source, F.lit(0.0)).alias("distance"), is_source.alias("changed"))
         state = _store(start, _round_path(snapshot_dir, 0))
     try:
         pending = not state.where("changed").isEmpty()
@@ -610,6 +648,22 @@ def reach_summary(distances: DataFrame, source: int) -> DataFrame:
     )
 
 
+def rounds_to_settle(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+    """``(component, vertices, rounds, unreached)`` per connected component:
+    the rounds in which its smallest id, passed along directed edges, arrives
+    at every vertex it can reach, and the vertices it never reaches."""
+    labels = _materialize(connected_components(edges, vertices))
+    smallest = labels.select(F.col("component").alias("id")).distinct()
+    # Edges stay within a component, so a vertex is only reached from its own.
+    hops = shortest_paths(edges.select("src", "dst", F.lit(1.0).alias("hop")), smallest, "hop", vertices)
+    reached = F.col("distance") < F.lit(INFINITY)
+    return labels.join(hops, "id").groupBy("component").agg(
+        F.count(F.lit(1)).alias("vertices"),
+        F.max(F.when(reached, F.col("distance"))).cast("int").alias("rounds"),
+        F.count(F.when(~reached, True)).alias("unreached"),
+    )
+
+
 def initial_distances(vertices: DataFrame, source: int) -> DataFrame:
     """``(id, distance)``: 0 at the source, +infinity elsewhere."""
     return vertices.select(
@@ -620,8 +674,9 @@ def initial_distances(vertices: DataFrame, source: int) -> DataFrame:
 def triplets(vertices: DataFrame, edges: DataFrame, attr: str = "attr", src: str = "src", dst: str = "dst") -> DataFrame:
     """Each edge row with the attribute of both end vertices attached:
     ``src_attr`` and ``dst_attr`` next to every edge column.  Two inner
-    joins on unique vertex ids; hub vertices are handled by adaptive skew
-    splitting of the edge side."""
+    joins on unique vertex ids.  The vertices are stored first: only then can
+    adaptive execution split the many edges of a hub over several tasks."""
+    vertices = _materialize(vertices.select("id", attr))
     vs = vertices.select(F.col("id").alias("__sid"), F.col(attr).alias("src_attr"))
     vd = vertices.select(F.col("id").alias("__did"), F.col(attr).alias("dst_attr"))
     t = edges.join(vs, F.col(src) == F.col("__sid"), "inner").join(vd, F.col(dst) == F.col("__did"), "inner")

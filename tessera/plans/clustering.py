@@ -37,6 +37,13 @@ def converged_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans(points(spark, data_dir), centroids(spark, data_dir), rounds=None).to_frame(spark)
 
 
+def converging_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per round until the clustering settles, the points that changed
+    centroid."""
+    result = kmeans(points(spark, data_dir), centroids(spark, data_dir), rounds=None)
+    return spark.createDataFrame(list(enumerate(result.changes, 1)), "round INT, changed BIGINT")
+
+
 def ten_round_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's centroid in round ten."""
     pts = points(spark, data_dir)

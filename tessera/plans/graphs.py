@@ -30,8 +30,10 @@ from tessera.operators.graph import (
     merge_adjacency,
     path_parents,
     reach_summary,
+    rounds_to_settle,
     shortest_paths,
     snapshot_exists,
+    triangle_counts,
     triplets,
 )
 from tessera.sources.generators import lognormal_graph
@@ -243,6 +245,19 @@ def unconverged_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def component_round_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per true component, the rounds after which its smallest id has arrived
+    wherever it can: the round limit that would make bounded labels exact."""
+    adj = adjacency(spark, data_dir)
+    return rounds_to_settle(adjacency_edges(adj), declared_vertices(adj))
+
+
+def adjacency_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles around each vertex and how closely its neighbours are linked."""
+    adj = adjacency(spark, data_dir)
+    return triangle_counts(adjacency_edges(adj), declared_vertices(adj))
+
+
 # ------------------------------------------------------------ weighted links
 
 
@@ -440,3 +455,16 @@ FROM s c LEFT JOIN s p ON p.round = c.round - 1 AND p.id = c.id
 WHERE c.round > 0
 GROUP BY c.round
 """
+
+TRIANGLE_COUNTS_SQL = f"""
+WITH adj AS ({_ADJACENCY}),
+e AS (SELECT src, dst FROM ({_EDGES}) WHERE src <> dst UNION SELECT dst, src FROM ({_EDGES}) WHERE src <> dst),
+v AS (SELECT id FROM adj UNION SELECT UNNEST(nb) FROM adj),
+d AS (SELECT src AS id, COUNT(*) AS degree FROM e GROUP BY src),
+t AS (SELECT x.src AS id, COUNT(*) AS triangles
+      FROM e x JOIN e y ON y.src = x.dst JOIN e z ON z.src = x.src AND z.dst = y.dst
+      WHERE x.dst < y.dst GROUP BY x.src)
+SELECT v.id, COALESCE(degree, 0) AS degree, COALESCE(triangles, 0) AS triangles,
+       CASE WHEN degree > 1 THEN COALESCE(triangles, 0) / (degree * (degree - 1) / 2) END AS coefficient
+FROM v LEFT JOIN d ON d.id = v.id LEFT JOIN t ON t.id = v.id
+"""

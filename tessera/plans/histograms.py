@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ from tessera.operators.histogram import (
     rank_by_frequency,
     unpivot_channels,
 )
+from tessera.operators.recolor import equalize, reduce_palette
 from tessera.sources.sinks import write_key_value, write_lines
 from tessera.sources.tables import create_text_table, drop_table, load_table, run_sql
 from tessera.sources.text import parse_delimited, read_delimited, read_lines, validate_delimited
@@ -269,6 +271,19 @@ def text_table_reload(spark: SparkSession, input_path: str, location: str, table
     return spark.table(table)
 
 
+# ---------------------------------------------------------------- recolouring
+
+
+def equalized_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pixels with each channel's contrast evened out."""
+    return equalize(pixels(spark, data_dir))
+
+
+def reduced_palette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 256 most frequent colours, with the pixels recoloured by each."""
+    return reduce_palette(pixels(spark, data_dir), fresh_dir(spark, "recoloured-pixels"))
+
+
 # ---------------------------------------------------------------- upsert
 
 
@@ -277,51 +292,70 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
+    """Number, batch and data folder of every committed version."""
     root, fs = _fs(spark, table)
     if not fs.exists(root):
         return []
     found = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v") and "." not in name and "-" in name:
-            number, batch = name[1:].split("-", 1)
-            found.append((int(number), batch))
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name[:1] == "v" and name[1:].isdigit():
+            pointer = fs.open(status.getPath())
+            found.append((int(name[1:]), *pointer.readUTF().split(" ")))
+            pointer.close()
     return sorted(found)
 
 
+def _commit_version(spark: SparkSession, table: str, number: int, batch_id: str, folder: str) -> bool:
+    """Make a written folder version ``number``; False if that number is taken.
+
+    A version is a small file that names its batch and folder.  It is renamed
+    into place by a call that refuses to replace an existing file."""
+    draft, fs = _fs(spark, f"{table}/{folder}.pointer")
+    out = fs.create(draft, False)
+    out.writeUTF(f"{batch_id} {folder}")
+    out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(draft, _fs(spark, f"{table}/v{number}")[0], no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
 def read_histogram_table(spark: SparkSession, table: str) -> DataFrame:
     """Current contents of a stored histogram table (empty if new)."""
     versions = _versions(spark, table)
     if not versions:
         return spark.createDataFrame([], "channel SMALLINT, intensity SMALLINT, count BIGINT")
-    n, batch = versions[-1]
-    return spark.read.parquet(f"{table.rstrip('/')}/v{n}-{batch}")
+    return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1][2]}")
 
 
 def upsert_histogram(spark: SparkSession, table: str, batch: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch's histogram into the stored table: counts of existing
     bins grow, new bins are inserted.
 
-    Each merge writes a new version named after its batch and commits it by
-    renaming a finished attempt folder, so a batch id that is already in the
-    table is skipped - rerunning after a stop never counts a batch twice."""
+    Each merge writes a new version that names its batch.  A batch id that is
+    already in the table is skipped, so rerunning after a stop never counts a
+    batch twice.  If another merge commits first, this one starts again from
+    the version that the other left, so none is lost."""
     if not batch_id.replace("_", "").isalnum():
         raise ValueError("batch ids are letters, digits and underscores")
-    versions = _versions(spark, table)
-    if any(b == batch_id for _, b in versions):
-        return read_histogram_table(spark, table)
-    current = read_histogram_table(spark, table)
-    merged = merge_histograms(current, batch.select(*KEY, "count"))
-    number = versions[-1][0] + 1 if versions else 1
-    target = f"{table.rstrip('/')}/v{number}-{batch_id}"
-    attempt = f"{target}.attempt-{uuid.uuid4().hex[:12]}"
-    merged.write.parquet(attempt)
-    src, fs = _fs(spark, attempt)
-    dst, _ = _fs(spark, target)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not commit {target}")
-    return spark.read.parquet(target)
+    table = table.rstrip("/")
+    while True:
+        versions = _versions(spark, table)
+        if any(merged == batch_id for _, merged, _ in versions):
+            return read_histogram_table(spark, table)
+        stored = [spark.read.parquet(f"{table}/{folder}") for _, _, folder in versions[-1:]]
+        folder = f"data-{uuid.uuid4().hex}"
+        merge_histograms(*stored, batch).write.parquet(f"{table}/{folder}")
+        if _commit_version(spark, table, versions[-1][0] + 1 if versions else 1, batch_id, folder):
+            return spark.read.parquet(f"{table}/{folder}")
 
 
 def upserted_histogram_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,3 +71,9 @@ def test_kmeans_matches_numpy(spark):
             assert abs(c.x - wx) < 1e-9 and abs(c.y - wy) < 1e-9
         # the empty centroid never moves
         assert (got.centroids[4].x, got.centroids[4].y) == (500.0, 500.0)
+
+
+def test_changes_of_each_round_until_none(spark):
+    points = spark.createDataFrame([(i, float(x), 0.0) for i, x in enumerate((0, 1, 10, 11))], "point_id long, x double, y double")
+    start = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0)], "centroid_id long, x double, y double")
+    assert kmeans(points, start, rounds=None).changes == (4, 1, 0)

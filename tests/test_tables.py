@@ -18,6 +18,7 @@ CASES = [
     (histograms.blue_channel_histogram_sql, histograms.BLUE_HISTOGRAM_SQL),
     (histograms.merged_pixel_histograms, histograms.MERGED_HISTOGRAM_SQL),
     (histograms.upserted_histogram_table, histograms.MERGED_HISTOGRAM_SQL),
+    (graphs.adjacency_triangles, graphs.TRIANGLE_COUNTS_SQL),
     (histograms.lenient_pixel_lines, histograms.LENIENT_PIXELS_SQL),
     (histograms.untyped_pixel_lines, histograms.UNTYPED_PIXEL_LINES_SQL),
     (histograms.quarantined_pixel_lines, histograms.VALID_PIXEL_LINES_SQL),
