@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.config import fresh_dir
 from tessera.operators.histogram import CHANNELS, color_histogram
 
 
@@ -54,17 +57,18 @@ def reduce_palette(pixels: DataFrame, output: str, size: int = 256) -> DataFrame
     if not palette:
         known.write.parquet(output)
         return spark.createDataFrame([], PALETTE_SCHEMA)
-    literal = {c: F.lit([row[c] for row in palette]).cast("array<bigint>") for c in CHANNELS}
+    shades = np.array([[row[c] for c in CHANNELS] for row in palette], dtype=np.int64)
 
-    def squares(channel: str) -> Column:
-        return F.transform(literal[channel], lambda p: (p - F.col(channel)) * (p - F.col(channel)))
+    @F.pandas_udf("int")
+    def nearest_shade(red: pd.Series, green: pd.Series, blue: pd.Series) -> pd.Series:
+        channels = (v.to_numpy(np.int64)[:, None] for v in (red, green, blue))
+        # The first of several least distances has the lowest rank.
+        return pd.Series(sum((v - shades[:, i]) ** 2 for i, v in enumerate(channels)).argmin(axis=1) + 1)
 
-    red, green, blue = map(squares, CHANNELS)
-    distance = F.zip_with(F.zip_with(red, green, lambda a, b: a + b), blue, lambda a, b: a + b)
-    nearest = colors.withColumn("__d", distance).select(
-        *CHANNELS, "pixels", F.array_position("__d", F.array_min("__d")).cast("int").alias("rank")
-    )
-    new = [F.get(literal[c], F.col("rank") - 1).cast("smallint").alias(c) for c in CHANNELS]
+    assignment = fresh_dir(spark, "nearest-shades")
+    colors.withColumn("rank", nearest_shade(*CHANNELS)).write.parquet(assignment)
+    nearest = spark.read.parquet(assignment)
+    new = [F.get(F.lit(shades[:, i].tolist()), F.col("rank") - 1).cast("smallint").alias(c) for i, c in enumerate(CHANNELS)]
     known.join(nearest.drop("pixels"), list(CHANNELS)).select(*new).write.parquet(output)
     ranked = [(i, *row) for i, row in enumerate(palette, 1)]
     entries = spark.createDataFrame(ranked, PALETTE_SCHEMA.rpartition(",")[0])
