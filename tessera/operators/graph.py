@@ -94,14 +94,16 @@ def symmetric_edges(edges: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def _materialize(df: DataFrame, written: list[str] | None = None) -> DataFrame:
     """Write a loop state as Parquet under the checkpoint folder and read it
     back.  Unlike ``checkpoint()``, the re-read table's size estimate comes
     from its files, so estimates cannot compound from round to round (a
     self-join's estimate is a product, and its digits would double each
-    round)."""
+    round).  The new folder is added to ``written``, see :func:`_store`."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/state-{uuid.uuid4().hex}"
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -289,19 +291,27 @@ def _round_path(snapshot_dir: str | None, k: int) -> str | None:
     return f"{snapshot_dir}/f{k}" if snapshot_dir else None
 
 
-def _store_counting(state: DataFrame, snapshot: str | None) -> tuple[DataFrame, int]:
+def _store_counting(state: DataFrame, snapshot: str | None, written: list[str]) -> tuple[DataFrame, int]:
     """Store a round's state and count its changed rows while writing it:
     an observed metric rides along the write, so quiescence is detected
     without a separate job."""
     obs = Observation(f"changed-{uuid.uuid4().hex[:12]}")
-    stored = _store(state.observe(obs, F.count(F.when(F.col("changed"), True)).alias("n")), snapshot)
+    stored = _store(state.observe(obs, F.count(F.when(F.col("changed"), True)).alias("n")), snapshot, written)
     return stored, int(obs.get["n"])
 
 
-def _store(state: DataFrame, snapshot: str | None) -> DataFrame:
-    if snapshot is None:
-        return _materialize(state)
-    return write_snapshot(state, snapshot)
+def _store(state: DataFrame, snapshot: str | None, written: list[str]) -> DataFrame:
+    """Store a round's state, as a named snapshot when asked.
+
+    ``written`` lists the unnamed folders that this loop wrote since the last
+    round.  Only this state was made from them, so they are deleted."""
+    spent = written.copy()
+    written.clear()
+    stored = _materialize(state, written) if snapshot is None else write_snapshot(state, snapshot)
+    for path in spent:
+        folder, fs = _hadoop_path(state.sparkSession, path)
+        fs.delete(folder, True)
+    return stored
 
 
 def propagate_labels(
@@ -336,6 +346,7 @@ def propagate_labels(
     execution broadcasts them and the state is not shuffled at all.
     """
     spark = labels.sparkSession
+    written: list[str] = []
     state, start = _resume(spark, snapshot_dir, rounds)
     if state is None:
         # One grouped minimum removes repeated starting rows and, when new
@@ -346,7 +357,7 @@ def propagate_labels(
             init = init.unionByName(edges.heads().select("id", F.lit(None).cast("bigint").alias("component")))
         init = init.groupBy("id").agg(F.min("component").alias("component"))
         init = init.withColumn("changed", F.col("component").isNotNull())
-        state = _store(init, _round_path(snapshot_dir, 0))
+        state = _store(init, _round_path(snapshot_dir, 0), written)
 
     k = start
     pending = True  # whether the last stored round changed anything
@@ -366,10 +377,10 @@ def propagate_labels(
             F.coalesce(F.col("__m") < F.col("component"), F.col("__m").isNotNull()).alias("changed"),
         )
         if rounds is None:
-            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k))
+            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k), written)
             pending = n_changed > 0
         else:
-            state = _store(merged, _round_path(snapshot_dir, k))
+            state = _store(merged, _round_path(snapshot_dir, k), written)
     return state.where(F.col("component").isNotNull()).select("id", "component")
 
 
@@ -416,7 +427,7 @@ def bounded_labels(
         prepared.release()
 
 
-def _star_step(pairs: DataFrame) -> DataFrame:
+def _star_step(pairs: DataFrame, written: list[str]) -> DataFrame:
     """One large-star then one small-star step on undirected ``(a, b)``
     pairs stored with ``a < b``; returns the new pairs, same convention.
 
@@ -429,7 +440,7 @@ def _star_step(pairs: DataFrame) -> DataFrame:
     sym = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    large_min = _materialize(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+    large_min = _materialize(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), written)
     large = sym.join(large_min, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
     small_min = large.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
     small = large.join(small_min, large["hi"] == small_min["u"]).select(F.col("lo").alias("x"), F.col("m").alias("y"))
@@ -463,10 +474,11 @@ def connected_components(
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id"))
     ids = ids.distinct()
+    written: list[str] = []
     pairs, k = _resume(spark, snapshot_dir)
     if pairs is None:
         start = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        pairs = _store(start.where(F.col("a") != F.col("b")).distinct(), _round_path(snapshot_dir, 0))
+        pairs = _store(start.where(F.col("a") != F.col("b")).distinct(), _round_path(snapshot_dir, 0), written)
     before = None
     while True:
         if max_rounds is not None and k >= max_rounds:
@@ -476,8 +488,8 @@ def connected_components(
         # observed while they are written.
         obs = Observation(f"pairs-{uuid.uuid4().hex[:12]}")
         checks = (F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a")))
-        step = _star_step(pairs).observe(obs, *(c.alias(f"c{i}") for i, c in enumerate(checks)))
-        pairs = _store(step, _round_path(snapshot_dir, k))
+        step = _star_step(pairs, written).observe(obs, *(c.alias(f"c{i}") for i, c in enumerate(checks)))
+        pairs = _store(step, _round_path(snapshot_dir, k), written)
         after = obs.get
         if after == before or not after["c0"]:
             break
@@ -508,6 +520,59 @@ def components_summary(labels: DataFrame) -> DataFrame:
     )
 
 
+def page_rank(
+    edges: DataFrame, vertices: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-6
+) -> DataFrame:
+    """``(id, rank)``: how likely a reader is at each vertex who follows a
+    random edge with probability ``damping`` and else, or where no edge
+    leaves, goes to any vertex.
+
+    Parallel edges count once and a self-loop is an edge like any other.
+    Ranks add up to 1 and each is within ``tolerance`` (relative) of the exact
+    one.  ``vertices(id)`` adds vertices that may lie on no edge."""
+    written: list[str] = []
+    pairs = _materialize(edges.select("src", "dst").dropna().distinct())
+    ids = edge_endpoints(pairs)
+    if vertices is not None:
+        ids = ids.unionByName(vertices.select("id").dropna()).distinct()
+    obs = Observation(f"vertices-{uuid.uuid4().hex[:12]}")
+    ids = _materialize(ids.observe(obs, F.count(F.lit(1)).alias("n")), written)
+    n = int(obs.get["n"])
+    if not n:
+        return ids.select("id", F.lit(0.0).alias("rank"))
+    leaving = pairs.groupBy(F.col("src").alias("id")).agg(
+        F.count(F.lit(1)).alias("out"), F.max(F.col("src") == F.col("dst")).alias("loop")
+    )
+    start = ids.join(leaving, "id", "left").select(
+        "id", F.coalesce("out", F.lit(0)).alias("out"), F.coalesce("loop", F.lit(False)).alias("loop"), F.lit(1.0 / n).alias("rank"), F.lit(1.0).alias("moved")
+    )
+    jump = (1 - damping) / n
+    share = F.when(F.col("out") > 0, F.col("rank") / F.col("out"))
+
+    def store(state: DataFrame) -> tuple[DataFrame, float, float]:
+        obs = Observation(f"ranks-{uuid.uuid4().hex[:12]}")
+        stuck = F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0))
+        stored = _store(state.observe(obs, stuck.alias("stuck"), F.max("moved").alias("moved")), None, written)
+        return stored, obs.get["stuck"], obs.get["moved"]
+
+    prepared = prepare_edges(pairs)
+    try:
+        state, stuck, moved = store(start)
+        # Every rank is a sum of jumps carried along edges.  Once no rank moves
+        # by more than a fraction of a jump, all that is still to come is at
+        # most that fraction of each rank.
+        while moved > tolerance * jump:
+            sent = prepared.send(state.where("out > 0").select("id", share.alias("value")), lambda v, _e: v)
+            got = sent.groupBy(F.col("dst").alias("id")).agg(F.sum("msg").alias("__m"))
+            arriving = F.coalesce("__m", F.lit(0.0)) + F.when(F.col("loop"), share).otherwise(F.lit(0.0))
+            rank = F.lit(jump + damping * stuck / n) + damping * arriving
+            ranked = state.join(got, "id", "left").select("id", "out", "loop", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("moved"))
+            state, stuck, moved = store(ranked)
+    finally:
+        prepared.release()
+    return state.select("id", "rank")
+
+
 def triangle_counts(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``(id, degree, triangles, coefficient)`` of every vertex, edges taken
     without direction, repeats and self-loops ignored.
@@ -575,6 +640,7 @@ def shortest_paths(
     n_vertices = int(obs.get["n"])
     cap = n_vertices if max_rounds is None else max_rounds
     prepared = prepare_edges(e, value="weight")
+    written: list[str] = []
     state, k = _resume(edges.sparkSession, snapshot_dir)
     if state is None:
         if isinstance(source, DataFrame):
@@ -583,7 +649,7 @@ def shortest_paths(
         else:
             start, is_source = ids, F.col("id") == F.lit(source)
         start = start.select("id", F.when(is_source, F.lit(0.0)).alias("distance"), is_source.alias("changed"))
-        state = _store(start, _round_path(snapshot_dir, 0))
+        state = _store(start, _round_path(snapshot_dir, 0), written)
     try:
         pending = not state.where("changed").isEmpty()
         while pending:
@@ -599,7 +665,7 @@ def shortest_paths(
                 F.least("distance", "__m").alias("distance"),
                 F.coalesce(F.col("__m") < F.col("distance"), F.col("__m").isNotNull()).alias("changed"),
             )
-            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k))
+            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k), written)
             pending = n_changed > 0
     finally:
         prepared.release()
@@ -629,6 +695,8 @@ def path_parents(edges: DataFrame, distances: DataFrame, source: int, weight: st
     near = steps.select(F.col("id").alias("__p"), F.col("distance").alias("__ps"))
     far = steps.select(F.col("id").alias("__v"), F.col("distance").alias("__vs"))
     closer = tight.join(near, F.col("src") == F.col("__p")).join(far, F.col("dst") == F.col("__v")).where("__ps < __vs")
+    # Stored before it is grouped, so that a hub's edges can be split.
+    closer = _materialize(closer.select("src", "dst", "__vd"))
     return closer.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("parent"), F.first("__vd").alias("distance"))
 
 
@@ -703,10 +771,11 @@ def iterate_messages(
     ``max_rounds`` is reached.  Returns ``(id, value)``.  ``snapshot_dir``
     keeps every round as ``f0``.. and a rerun resumes from the last one."""
     prepared = prepare_edges(edges.select("src", "dst"))
+    written: list[str] = []
     try:
         state, k = _resume(vertices.sparkSession, snapshot_dir, max_rounds)
         if state is None:
-            state = _store(vertices.select("id", "value", F.lit(True).alias("changed")), _round_path(snapshot_dir, 0))
+            state = _store(vertices.select("id", "value", F.lit(True).alias("changed")), _round_path(snapshot_dir, 0), written)
         elif state.where("changed").isEmpty():
             return state.select("id", "value")
         while max_rounds is None or k < max_rounds:
@@ -718,7 +787,9 @@ def iterate_messages(
             msgs = trip.select(F.col("dst"), send(F.col("__sv"), F.col("__dv")).alias("__msg")).where(
                 F.col("__msg").isNotNull()
             )
-            agg = msgs.groupBy(F.col("dst").alias("id")).agg(merge(F.col("__msg")).alias("__merged"))
+            # Stored before they are merged: only then can adaptive execution
+            # split the many messages to a hub over several tasks.
+            agg = _materialize(msgs, written).groupBy(F.col("dst").alias("id")).agg(merge(F.col("__msg")).alias("__merged"))
             new_value = F.when(F.col("__merged").isNull(), F.col("value")).otherwise(
                 update(F.col("value"), F.col("__merged"))
             )
@@ -727,7 +798,7 @@ def iterate_messages(
                 new_value.alias("value"),
                 (F.col("__merged").isNotNull() & ~new_value.eqNullSafe(F.col("value"))).alias("changed"),
             )
-            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k))
+            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k), written)
             if n_changed == 0:
                 break
         return state.select("id", "value")

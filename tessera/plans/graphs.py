@@ -28,6 +28,7 @@ from tessera.operators.graph import (
     initial_distances,
     iterate_messages,
     merge_adjacency,
+    page_rank,
     path_parents,
     reach_summary,
     rounds_to_settle,
@@ -37,7 +38,7 @@ from tessera.operators.graph import (
     triplets,
 )
 from tessera.sources.generators import lognormal_graph
-from tessera.sources.sinks import write_lines
+from tessera.sources.sinks import write_key_value, write_lines
 from tessera.sources.text import parse_adjacency, read_adjacency, validate_adjacency
 
 SOURCE_VERTEX = 42
@@ -287,6 +288,19 @@ def link_path_parents(spark: SparkSession, data_dir: str, source: int = SOURCE_V
     return path_parents(e, shortest_paths(e, source), source)
 
 
+def page_rank_job(edges: DataFrame, output_path: str) -> DataFrame:
+    """Rank vertices by the links they get from well-ranked vertices and write
+    'id<TAB>rank' lines, highest rank first."""
+    ranks = page_rank(edges)
+    write_key_value(ranks, output_path, ["id"], "rank", order_by=[F.desc("rank"), "id"])
+    return ranks
+
+
+def link_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`page_rank_job` over ``links``."""
+    return page_rank_job(link_edges(spark, data_dir), fresh_dir(spark, "link-ranks"))
+
+
 def link_triplets(spark: SparkSession, data_dir: str, source: int = SOURCE_VERTEX) -> DataFrame:
     """Each link with the starting search distance of both ends attached."""
     e = link_edges(spark, data_dir)
