@@ -142,7 +142,7 @@ class PreparedEdges:
 
     def release(self) -> None:
         """Drop the catalog entries of the stored edge tables (their files
-        stay in the checkpoint folder, which the cluster cleans)."""
+        stay in the checkpoint folder)."""
         spark = self.light.sparkSession
         for name in self.tables:
             spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
