@@ -9,6 +9,7 @@ rates really differ.  Evidence and site rate are combined by Bayes' rule.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -27,9 +28,10 @@ from tessera.llm.texts import LOWER_ASCII, per_text, stored, struct
 BUCKETS = 1 << 18
 #: Words count by their first bytes, which joins their inflected forms.
 STEM_BYTES = 6
-#: Only features this clearly tied to a label (chi-square over documents)
-#: carry evidence.
-LEAST_CHI2 = 40.0
+#: Documents are counted by whether they have a feature at least so often.
+TIMES = (1, 2, 4, 16)
+#: Share of the features taken as evidence that may be there by chance.
+FALSE_SHARE = 0.1
 #: Documents are rejected from this probability on.
 CERTAINTY = 0.9
 TARGETS = ("low_quality", "toxic")
@@ -55,24 +57,64 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
 
 
 def _count_features(batches):
-    """Labelled texts to the documents with each feature (d0..d3, by pair of
-    labels) and its occurrences (n0..n3); bucket -1 has the totals."""
-    docs = np.zeros((4, BUCKETS + 1), dtype=np.int64)
+    """Labelled texts to the documents with each feature at least so often
+    (d1_0..d16_3, by TIMES and pair of labels) and its occurrences (n0..n3);
+    bucket -1 has the totals."""
+    docs = np.zeros((len(TIMES), 4, BUCKETS + 1), dtype=np.int64)
     times = np.zeros((4, BUCKETS + 1), dtype=np.int64)
     for batch in batches:
         for text, low, toxic in zip(batch.column(0).cast(pa.binary()).to_pylist(), *(c.to_pylist() for c in batch.columns[1:])):
             group = 2 * low + toxic
             buckets, counts, words = features(text)
             np.add.at(times[group], buckets, counts)
-            docs[group, buckets[counts > 0]] += 1
-            docs[group, -1] += 1
+            for level, least in enumerate(TIMES):
+                docs[level, group, buckets[counts >= least]] += 1
+            docs[:, group, -1] += 1
             times[group, -1] += words
-    found = np.flatnonzero(docs.any(axis=0))
-    columns = [np.where(found == BUCKETS, -1, found), *docs[:, found], *times[:, found]]
+    found = np.flatnonzero(docs[0].any(axis=0))
+    columns = [np.where(found == BUCKETS, -1, found), *docs[:, :, found].reshape(-1, len(found)), *times[:, found]]
     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _COUNTS)
 
 
-_COUNTS = ["bucket", *(f"{kind}{group}" for kind in "dn" for group in range(4))]
+_COUNTS = ["bucket", *(f"{kind}{group}" for kind in (*(f"d{least}_" for least in TIMES), "n") for group in range(4))]
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _log_choose(n: np.ndarray | float, k: np.ndarray) -> np.ndarray:
+    return _log_gamma(n + 1) - _log_gamma(k + 1) - _log_gamma(n - k + 1)
+
+
+def _chance(yes: np.ndarray, both: np.ndarray, all_yes: float, total: float) -> np.ndarray:
+    """Probability that of ``both`` documents drawn from ``total`` at least
+    ``yes`` are among the ``all_yes`` with a label.
+
+    The first term of the hypergeometric tail is exact; the others shrink at
+    least as fast as a geometric series, which bounds their sum."""
+    first = _log_choose(all_yes, yes) + _log_choose(total - all_yes, both - yes) - _log_choose(total, both)
+    ratio = (all_yes - yes) * (both - yes) / ((yes + 1) * (total - all_yes - both + yes + 1))
+    bound = np.exp(np.minimum(first, 0)) / np.where(ratio < 1, 1 - ratio, 1)
+    return np.where(ratio < 1, np.minimum(bound, 1), 1.0)
+
+
+def tied_to_label(yes: np.ndarray, both: np.ndarray, all_yes: float, total: float) -> np.ndarray:
+    """Which features occur in more documents with a label than chance explains.
+
+    ``yes`` of the ``both`` documents with a feature have the label.  The test
+    holds for any number of labels: the limit follows from how many features
+    could reach it by chance, and those too rare to reach it don't count."""
+    tied = both > 0
+    cases, case, alike = np.unique(np.stack([yes[tied], both[tied]]), axis=1, return_inverse=True, return_counts=True)
+    chance = _chance(*cases, all_yes, total)
+    least = _chance(np.minimum(cases[1], all_yes), cases[1], all_yes, total)
+
+    def features_up_to(values):
+        order = np.argsort(values)
+        sums = np.concatenate(([0], np.cumsum(alike[order])))
+        return sums[np.searchsorted(values[order], chance, side="right")]
+
+    fits = chance * features_up_to(least) <= FALSE_SHARE * features_up_to(chance)
+    tied[tied] = (chance <= chance[fits].max(initial=-1.0))[case.reshape(-1)]
+    return tied
 
 
 @dataclass
@@ -110,13 +152,15 @@ def learn_evidence(labelled: DataFrame) -> Evidence:
         def split(values, at, groups=groups, rest=rest):
             return values[..., [at + g for g in groups]].sum(axis=-1), values[..., [at + g for g in rest]].sum(axis=-1)
 
-        (yes, no), (all_yes, all_no) = split(counts, 0), split(totals, 0)
-        both, total = yes + no, all_yes + all_no
-        spread = both * (total - both) * all_yes * all_no
-        chi2 = np.divide((yes * all_no - no * all_yes) ** 2 * total, spread, out=np.zeros_like(both), where=spread > 0)
-        (yes, no), (words_yes, words_no) = split(counts, 4), split(totals, 4)
+        all_yes, all_no = split(totals, 0)
+        total = all_yes + all_no
+        tied = np.zeros(len(buckets), dtype=bool)
+        for level in range(len(TIMES)):
+            yes, no = split(counts, 4 * level)
+            tied |= tied_to_label(yes, yes + no, all_yes, total)
+        (yes, no), (words_yes, words_no) = split(counts, 4 * len(TIMES)), split(totals, 4 * len(TIMES))
         often, seldom = (yes + 0.5) / (words_yes + 1), (no + 0.5) / (words_no + 1)
-        telling = (chi2 >= LEAST_CHI2) & (often > 2 * seldom)
+        telling = tied & (often > 2 * seldom)
         per_feature[target, buckets[telling]] = np.log(often / seldom)[telling]
         per_word[target] = -(often - seldom)[telling].sum()
         rates.append(float((all_yes + 0.5) / (total + 1)))
