@@ -38,11 +38,24 @@ ASSIGNED = SecretRule(
 )
 ACCESS_KEY = SecretRule("access", r"AKIA[A-Z0-9]+", at_least=16)
 HEX_STRING = SecretRule("hex", r"[0-9a-f]{32,}", at_least=32)
+_GAP = r"""(?:\\[nrt]|[\s"'+,>#|*])++"""
+#: From the BEGIN line to the END line, whatever is between them.  Where END is
+#: missing: over the headers and lines of the key, the last of any length.
+#: Possessive repeats keep Java from using up its stack on long texts.
+PRIVATE_KEY = SecretRule(
+    "private_key",
+    r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,32}PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:{_GAP}[A-Za-z0-9+/=]{{24,}}+)*+"
+    rf"""(?:{_GAP}[A-Za-z0-9+/=]++(?=\x20*(?:[\r\n\\"']|$)))?+)""",
+    version=2,
+)
 RULES = (
     ASSIGNED,
     ACCESS_KEY,
     HEX_STRING,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----"),
+    PRIVATE_KEY,
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("bearer", r"(?i:bearer)\x20+([A-Za-z0-9+/_.=~-]{20,})"),
     SecretRule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
