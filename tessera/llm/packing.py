@@ -1,7 +1,8 @@
 """Best-fit packing of documents into training sequences.
 
 A sequence (bin) holds pieces of documents up to a number of tokens.  No two
-of its documents may come from the same source or be copies of each other.
+of its documents may come from the same source, be copies of each other or
+belong to the same cluster of near copies.
 Each document goes to the fullest bin that has room and no conflict.
 
 Documents are dealt out at random into groups of bounded size, each packed on
@@ -31,8 +32,9 @@ GROUP_DOCS = 4096
 class Bins:
     """Open bins in order of the room they have left.
 
-    Each distinct source and set of copies in the group has a bit; a bin
-    carries the bits of what it holds, as one integer for each kind."""
+    Each distinct source, set of copies and cluster in the group has a bit; a
+    bin carries the bits of what it holds, as one integer for sources and one
+    for copies and clusters."""
 
     def __init__(self, capacity: int):
         self.capacity = capacity
@@ -68,21 +70,26 @@ class Bins:
 def pack_group(docs: pd.DataFrame, capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Pieces ``(row, first token, tokens, bin, position)`` of a group's
     documents.  A document longer than a bin fills whole bins first; what is
-    left of each document is placed from the largest to the smallest."""
+    left of each document is placed from the largest to the smallest.  The
+    column ``cluster`` is optional, and NULL in it is no cluster."""
     bins = Bins(capacity)
     bit = {kind: {v: 1 << i for i, v in enumerate(dict.fromkeys(docs[kind]))} for kind in ("source", "copies")}
-    rows = list(zip(docs["n_tokens"].tolist(), docs["source"], docs["copies"]))
+    alike = [bit["copies"][v] for v in docs["copies"]]
+    if "cluster" in docs:
+        numbers = {v: len(bit["copies"]) + i for i, v in enumerate(docs["cluster"].dropna().unique())}
+        alike = [bits | (1 << numbers[v] if v in numbers else 0) for bits, v in zip(alike, docs["cluster"])]
+    rows = list(zip(docs["n_tokens"].tolist(), docs["source"], alike))
     pieces, rest = [], []
     for row, (size, source, copies) in enumerate(rows):
         whole = size // capacity * capacity
         for first in range(0, whole, capacity):
-            number, at = bins.place(capacity, bit["source"][source], bit["copies"][copies])
+            number, at = bins.place(capacity, bit["source"][source], copies)
             pieces.append((row, first, capacity, number, at))
         if size > whole or size == 0:
             rest.append((size - whole, row, whole))
     for size, row, first in sorted(rest, key=lambda x: (-x[0], x[1])):
         _, source, copies = rows[row]
-        number, at = bins.place(size, bit["source"][source], bit["copies"][copies])
+        number, at = bins.place(size, bit["source"][source], copies)
         pieces.append((row, first, size, number, at))
     return pieces
 
@@ -94,13 +101,15 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    cluster_col: str | None = None,
 ) -> DataFrame:
     """Where each document goes: ``(id, first_token, n_tokens, bin, position)``.
 
     There is one row for each piece: a document has more than one only if it
     is longer than ``capacity`` tokens.  ``bin`` names the sequence and
     ``position`` the tokens before the piece in it.  Copies are texts that are
-    equal apart from the case of ASCII letters and white space.  NULL and
+    equal apart from the case of ASCII letters and white space;
+    ``cluster_col`` names near copies besides, NULL for none.  NULL and
     empty texts have one piece of no tokens; a NULL source is a source of its
     own; repeated rows are packed as often as they occur, as copies."""
 
@@ -111,8 +120,9 @@ def pack_documents(
     measured = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
+        (F.col(cluster_col) if cluster_col else F.lit(None)).cast("string").alias("cluster"),
         per_text(measure, struct(n_tokens=T.LongType(), copies=T.LongType()))(F.col(text_col)).alias("m"),
-    ).select("id", "source", "m.*")
+    ).select("id", "source", "cluster", "m.*")
     sizes = stored(measured, "document-sizes")
     groups = max(1, math.ceil(sizes.count() / GROUP_DOCS))
     dealt = sizes.withColumn("group", F.pmod(F.xxhash64("id", "n_tokens", "source"), F.lit(groups)))

@@ -107,8 +107,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence and position of every piece of every document."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    """The training sequence and position of every piece of every document;
+    near copies are in different sequences."""
+    documents = _table(spark, data_dir, "documents")
+    found = simhash.near_duplicates(documents, shingle_words=4, max_distance=4)
+    clusters = found.groupBy(F.col("doc_id").alias("member")).agg(F.min("component_id").alias("cluster"))
+    clustered = documents.join(clusters, F.col("doc_id") == F.col("member"), "left")
+    return packing.pack_documents(clustered, _tokenizer("byte_bpe_50k.json"), cluster_col="cluster")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,10 @@ def test_documents(spark):
     bins = {i: [r.bin for r in found if r.doc_id == i] for i in range(1, 6)}
     assert bins[3] != bins[4] and len(set(bins[5])) == 2 and len(bins[2]) == 1
     assert pack_documents(docs.limit(0), BYTE_BPE).count() == 0
+
+
+def test_near_copies_are_kept_apart(spark):
+    rows = [(i, f"a text that differs in its number {i}", f"s{i}", 7 if i < 5 else None) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, near long")
+    bins = {r.doc_id: r.bin for r in pack_documents(docs, BYTE_BPE, cluster_col="near").collect()}
+    assert len({bins[i] for i in range(5)}) == 5 and len({bins[i] for i in range(5, 10)}) == 1
