@@ -339,8 +339,9 @@ def _score(tokens: float, distinct: float):
             for words, score in zip(batch, scores.tolist()):
                 c = np.fromiter(map(counts.__getitem__, [*words, END]), np.int64, len(words) + 1)
                 base = float(np.log10(c + 0.5).sum()) - len(c) * scale
-                rows.append((len(c), int(np.count_nonzero(c)), base, score))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
+                n_bytes = sum(map(len, words)) + max(len(words), 1)
+                rows.append((len(c), int(np.count_nonzero(c)), base, score, n_bytes, -score * math.log2(10) / n_bytes))
+        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "n_bytes", "bits_per_byte"])
         out.insert(0, "learn", block["learn"].to_numpy())
         out.insert(0, "id", block["id"].to_numpy())
         return out
@@ -353,9 +354,11 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     ``learn`` holds.
 
     Returns ``(id, held_out, n_tokens, n_known, train_tokens, base_score,
-    score)``.  Tokens are the words and one end; ``n_known`` of them occur in
+    score, n_bytes, bits_per_byte)``.  Tokens are the words and one end; ``n_known`` of them occur in
     training.  ``score`` is the tree's log10 probability of the words and the
-    end, ``base_score`` that of a smoothed word-frequency model.  NULL texts
+    end, ``base_score`` that of a smoothed word-frequency model.
+    ``bits_per_byte`` is the tree's code length for each of the ``n_bytes``
+    scored: the words, one space between them and the end.  NULL texts
     count as empty and a NULL in ``learn`` as false; repeated rows are learned
     from and returned as often as they occur.  Without any training rows all
     bytes are equally likely."""
@@ -385,7 +388,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     )
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         _score(tokens, distinct),
-        f"id {rows.schema['id'].dataType.simpleString()}, learn boolean, n_tokens long, n_known long, base_score double, score double",
+        f"id {rows.schema['id'].dataType.simpleString()}, learn boolean, n_tokens long, n_known long, base_score double, score double, "
+        "n_bytes long, bits_per_byte double",
     )
     return scored.select(
         F.col("id").alias(id_col),
@@ -395,4 +399,6 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
         "base_score",
         "score",
+        "n_bytes",
+        "bits_per_byte",
     )

@@ -77,12 +77,16 @@ def test_scores_equal_a_plain_tree(spark):
         assert r.n_known == sum(w in tokens for w in words)
         assert r.base_score == pytest.approx(sum(math.log10((tokens[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words))
         assert r.score == pytest.approx(plain.score((text or "").encode()), rel=1e-4)
+        assert r.n_bytes == len(b" ".join(words[:-1]) + ct.END)
+        assert r.bits_per_byte * r.n_bytes == pytest.approx(-r.score * math.log2(10))
 
 
 def test_no_training_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "ab", None), (2, None, False)], "doc_id long, text string, learn boolean")
-    found = {r.doc_id: r.score for r in ct.score_texts(docs, F.col("learn")).collect()}
+    rows = ct.score_texts(docs, F.col("learn")).collect()
+    found = {r.doc_id: r.score for r in rows}
     assert found == {1: pytest.approx(24 * math.log10(0.5)), 2: pytest.approx(8 * math.log10(0.5))}
+    assert {r.doc_id: (r.n_bytes, r.bits_per_byte) for r in rows} == {1: (3, pytest.approx(8)), 2: (1, pytest.approx(8))}
     assert ct.score_texts(docs.limit(0), F.col("learn")).count() == 0
 
 
