@@ -23,13 +23,16 @@ CODE_BITS = 64
 
 
 def sign_code(vector: Column) -> Column:
-    """The signs of a vector's first 64 numbers as bits of a long (1 where
-    positive); NULL for a NULL or empty vector, 0 bits for NULL and NaN."""
+    """The signs of a vector's numbers, 64 at most, as bits of a long (1 where
+    positive); NULL for a NULL or empty vector, 0 bits for NULL and NaN.  A
+    longer vector is an error, as its code would leave numbers out."""
     bits = F.transform(
-        F.slice(vector, 1, CODE_BITS),
+        vector,
         lambda x, i: F.when((x > 0) & ~F.isnan(x), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")),
     )
-    return F.when(F.size(vector) > 0, F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
+    code = F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+    too_long = F.raise_error(F.lit(f"vectors of more than {CODE_BITS} numbers have no sign code")).cast("long")
+    return F.when(F.size(vector) > CODE_BITS, too_long).when(F.size(vector) > 0, code)
 
 
 def segment_layout(n_codes: int) -> list[tuple[int, int]]:

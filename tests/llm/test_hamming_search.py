@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.hamming_search import nearest_codes, sign_code
@@ -31,3 +32,9 @@ def test_sign_codes(spark):
     vectors = [([1.0, -1.0, 0.5],), ([None, float("nan"), 2.0],), (None,), ([],), ([1.0] * 64,)]
     rows = spark.createDataFrame(vectors, "v array<double>").select(sign_code(F.col("v")).alias("c"))
     assert [r.c for r in rows.collect()] == [5, 4, None, None, -1]
+
+
+def test_longer_vectors_are_refused(spark):
+    rows = spark.createDataFrame([([1.0] * 65,)], "v array<double>")
+    with pytest.raises(Exception, match="more than 64 numbers"):
+        rows.select(sign_code(F.col("v"))).collect()
