@@ -6,6 +6,7 @@ of tokenizers are looked up in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tessera.config import fresh_dir, table_path
 from tessera.llm import (
+    chat_format,
     chunked_bpe,
     context_tree,
     hamming_search,
+    importance,
     packing,
     quality_rules,
     secrets,
@@ -23,7 +26,9 @@ from tessera.llm import (
     site_quality,
     token_counts,
     token_records,
+    vector_codes,
 )
+from tessera.llm.texts import stored
 
 #: The end-of-document id in record files.
 END_ID = 2
@@ -123,3 +128,46 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), hamming_search.sign_code(F.col("embedding")).alias("code")
     )
     return hamming_search.nearest_codes(codes, codes.where(F.col("id") % 100 == 0), k=10)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight, score and rank of every document when a twentieth of them is
+    drawn to look like the benchmark."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=5)
+
+
+def formatted_conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations and read them back: turns, learned text and length
+    of each, and whether its turns are in order."""
+    template = chat_format.INSTRUCT
+
+    def digest(turns):
+        n_turns = loss_chars = formatted_chars = 0
+        every, learned, in_order = hashlib.sha256(), hashlib.sha256(), True
+        for found, segments in turns:
+            for role, text in found:
+                n_turns += 1
+                every.update(f"{role}\n{text}\n".encode())
+            for text, loss, allowed in segments:
+                formatted_chars += len(text)
+                in_order = in_order and allowed
+                if loss:
+                    plain = template.unescape(text)
+                    loss_chars += len(plain)
+                    learned.update(plain.encode())
+        return n_turns, every.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, in_order
+
+    columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, in_order boolean"
+    return chat_format.read_conversations(chat_format.format_conversations(conversations, template), digest, columns, template)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, the error of its label, and a digest
+    of the codebooks."""
+    codes, books = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"), keep=("label",))
+    # Both sides are stored, so that Spark can split a frequent label.
+    codes = stored(codes, "vector-codes")
+    labels = stored(codes.groupBy(F.col("label").alias("__label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("__label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
