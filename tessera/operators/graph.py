@@ -32,6 +32,7 @@ How the loops are laid out for large graphs:
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -40,7 +41,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.config import checkpoint_dir
-
+from tessera.operators.states import (
+    materialize,
+    resume,
+    round_path,
+    store_counting,
+    store_state,
+)
+
+LOG = logging.getLogger(__name__)
 INFINITY = float("inf")
 
 # Heavy-source split: a source is heavy when its out-degree exceeds
@@ -94,20 +103,6 @@ def symmetric_edges(edges: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _materialize(df: DataFrame, written: list[str] | None = None) -> DataFrame:
-    """Write a loop state as Parquet under the checkpoint folder and read it
-    back.  Unlike ``checkpoint()``, the re-read table's size estimate comes
-    from its files, so estimates cannot compound from round to round (a
-    self-join's estimate is a product, and its digits would double each
-    round).  The new folder is added to ``written``, see :func:`_store`."""
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/state-{uuid.uuid4().hex}"
-    if written is not None:
-        written.append(path)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _bucketed(df: DataFrame, key: str, buckets: int) -> tuple[DataFrame, str]:
     """Store ``df`` bucketed by ``key`` as an external table under the
     checkpoint folder and read it back.
@@ -175,22 +170,23 @@ class PreparedEdges:
 def prepare_edges(
     edges: DataFrame,
     value: str | None = None,
-    combine: str = "min",
+    combine: str | None = "min",
     min_heavy_degree: int = MIN_HEAVY_DEGREE,
     max_heavy_sources: int = MAX_HEAVY_SOURCES,
 ) -> PreparedEdges:
     """De-duplicate edges, drop self-loops and split hubs from the rest.
 
     With ``value`` set, parallel edges keep the ``combine`` ("min"/"max") of
-    their values and rows with a NULL value are dropped.
+    their values and rows with a NULL value are dropped.  With ``combine``
+    None, every row that has both ends is kept as it is, self-loops included.
 
     One aggregate over the out-degrees gives the edge total and the number
     of sources above ``min_heavy_degree``; the hub list is only built when
     some source is heavy, and it holds at most ``max_heavy_sources`` rows."""
     spark = edges.sparkSession
     cols = ["src", "dst"] + ([value] if value else [])
-    e = edges.select(*cols).where(F.col("src") != F.col("dst"))
-    if value:
+    e = edges.select(*cols).where("src is not null and dst is not null" if combine is None else "src != dst")
+    if value and combine:
         e = e.where(F.col(value).isNotNull())
     degrees = e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg"))
     stats = degrees.agg(
@@ -201,6 +197,8 @@ def prepare_edges(
     threshold = max(min_heavy_degree, -(-total // max_heavy_sources))
 
     def dedupe(df: DataFrame) -> DataFrame:
+        if combine is None:
+            return df
         if value:
             agg = F.min(value) if combine == "min" else F.max(value)
             return df.groupBy("src", "dst").agg(agg.alias(value))
@@ -209,7 +207,7 @@ def prepare_edges(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     heavy_sources = None
     if above:
-        heavy_sources = _materialize(degrees.where(F.col("__deg") > F.lit(threshold)).select(F.col("src").alias("__hid")))
+        heavy_sources = materialize(degrees.where(F.col("__deg") > F.lit(threshold)).select(F.col("src").alias("__hid")))
         n_heavy = heavy_sources.count()
         if n_heavy > max_heavy_sources:
             raise RuntimeError("heavy-source list exceeds its bound")
@@ -224,7 +222,8 @@ def prepare_edges(
     light_rows = marked.where(F.col("__hid").isNull()).select(*cols)
     heavy_rows = marked.where(F.col("__hid").isNotNull()).select(*cols)
     light, name = _bucketed(dedupe(light_rows.repartition(parts, "src")), "src", parts)
-    heavy = _materialize(dedupe(heavy_rows.repartition(parts, "src", "dst")))
+    spread = [] if combine is None else ["src", "dst"]
+    heavy = materialize(dedupe(heavy_rows.repartition(parts, *spread)))
     return PreparedEdges(
         light=light,
         heavy=heavy,
@@ -240,80 +239,6 @@ def prepare_edges(
 # --------------------------------------------------------------------------
 
 
-def _hadoop_path(spark, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def snapshot_exists(spark, path: str) -> bool:
-    """True when ``path`` holds a completely written snapshot."""
-    p, fs = _hadoop_path(spark, path + "/_SUCCESS")
-    return bool(fs.exists(p))
-
-
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and read it back.
-
-    The rows go to a new attempt folder that is renamed to ``path`` once
-    complete, so ``path`` only ever exists as a whole snapshot; a stopped
-    run leaves an attempt folder behind and never a half-written snapshot."""
-    spark = df.sparkSession
-    attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(attempt)
-    commit_folder(spark, attempt, path)
-    return spark.read.parquet(path)
-
-
-def commit_folder(spark, attempt: str, path: str) -> None:
-    """Give a completely written folder its final name."""
-    src, fs = _hadoop_path(spark, attempt)
-    dst, _ = _hadoop_path(spark, path)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not commit {path}")
-
-
-def _resume(spark, snapshot_dir: str | None, rounds: int | None = None) -> tuple[DataFrame | None, int]:
-    """The last complete round snapshot under ``snapshot_dir`` and its round,
-    none later than ``rounds``."""
-    if snapshot_dir is None:
-        return None, 0
-    last = None
-    k = 0
-    while (rounds is None or k <= rounds) and snapshot_exists(spark, f"{snapshot_dir}/f{k}"):
-        last = k
-        k += 1
-    if last is None:
-        return None, 0
-    return spark.read.parquet(f"{snapshot_dir}/f{last}"), last
-
-
-def _round_path(snapshot_dir: str | None, k: int) -> str | None:
-    return f"{snapshot_dir}/f{k}" if snapshot_dir else None
-
-
-def _store_counting(state: DataFrame, snapshot: str | None, written: list[str]) -> tuple[DataFrame, int]:
-    """Store a round's state and count its changed rows while writing it:
-    an observed metric rides along the write, so quiescence is detected
-    without a separate job."""
-    obs = Observation(f"changed-{uuid.uuid4().hex[:12]}")
-    stored = _store(state.observe(obs, F.count(F.when(F.col("changed"), True)).alias("n")), snapshot, written)
-    return stored, int(obs.get["n"])
-
-
-def _store(state: DataFrame, snapshot: str | None, written: list[str]) -> DataFrame:
-    """Store a round's state, as a named snapshot when asked.
-
-    ``written`` lists the unnamed folders that this loop wrote since the last
-    round.  Only this state was made from them, so they are deleted."""
-    spent = written.copy()
-    written.clear()
-    stored = _materialize(state, written) if snapshot is None else write_snapshot(state, snapshot)
-    for path in spent:
-        folder, fs = _hadoop_path(state.sparkSession, path)
-        fs.delete(folder, True)
-    return stored
-
-
 def propagate_labels(
     labels: DataFrame,
     edges: PreparedEdges,
@@ -347,7 +272,7 @@ def propagate_labels(
     """
     spark = labels.sparkSession
     written: list[str] = []
-    state, start = _resume(spark, snapshot_dir, rounds)
+    state, start = resume(spark, snapshot_dir, rounds)
     if state is None:
         # One grouped minimum removes repeated starting rows and, when new
         # vertices may join, adds every edge head not yet labelled with a
@@ -357,7 +282,7 @@ def propagate_labels(
             init = init.unionByName(edges.heads().select("id", F.lit(None).cast("bigint").alias("component")))
         init = init.groupBy("id").agg(F.min("component").alias("component"))
         init = init.withColumn("changed", F.col("component").isNotNull())
-        state = _store(init, _round_path(snapshot_dir, 0), written)
+        state = store_state(init, round_path(snapshot_dir, 0), written)
 
     k = start
     pending = True  # whether the last stored round changed anything
@@ -377,10 +302,10 @@ def propagate_labels(
             F.coalesce(F.col("__m") < F.col("component"), F.col("__m").isNotNull()).alias("changed"),
         )
         if rounds is None:
-            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k), written)
+            state, n_changed = store_counting(merged, round_path(snapshot_dir, k), written)
             pending = n_changed > 0
         else:
-            state = _store(merged, _round_path(snapshot_dir, k), written)
+            state = store_state(merged, round_path(snapshot_dir, k), written)
     return state.where(F.col("component").isNotNull()).select("id", "component")
 
 
@@ -435,14 +360,15 @@ def _star_step(pairs: DataFrame, written: list[str]) -> DataFrame:
     of u and its neighbours.  Small-star: every vertex links itself and its
     smaller neighbours to the smallest of them.  Both are grouped minima
     and one join on the vertex, partially aggregated before the shuffle.  The
-    minima are stored first: only then can adaptive execution split the many
-    rows of a hub over several tasks."""
+    minima and the links between the steps are stored first: only then can
+    adaptive execution split the many rows of a hub over several tasks."""
     sym = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    large_min = _materialize(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), written)
+    large_min = materialize(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), written)
     large = sym.join(large_min, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-    small_min = large.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    large = materialize(large, written)
+    small_min = materialize(large.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m")), written)
     small = large.join(small_min, large["hi"] == small_min["u"]).select(F.col("lo").alias("x"), F.col("m").alias("y"))
     small = small.unionByName(small_min.select(F.col("u").alias("x"), F.col("m").alias("y")))
     return (
@@ -475,10 +401,10 @@ def connected_components(
         ids = ids.unionByName(vertices.select("id"))
     ids = ids.distinct()
     written: list[str] = []
-    pairs, k = _resume(spark, snapshot_dir)
+    pairs, k = resume(spark, snapshot_dir)
     if pairs is None:
         start = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        pairs = _store(start.where(F.col("a") != F.col("b")).distinct(), _round_path(snapshot_dir, 0), written)
+        pairs = store_state(start.where(F.col("a") != F.col("b")).distinct(), round_path(snapshot_dir, 0), written)
     before = None
     while True:
         if max_rounds is not None and k >= max_rounds:
@@ -489,7 +415,7 @@ def connected_components(
         obs = Observation(f"pairs-{uuid.uuid4().hex[:12]}")
         checks = (F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a")))
         step = _star_step(pairs, written).observe(obs, *(c.alias(f"c{i}") for i, c in enumerate(checks)))
-        pairs = _store(step, _round_path(snapshot_dir, k), written)
+        pairs = store_state(step, round_path(snapshot_dir, k), written)
         after = obs.get
         if after == before or not after["c0"]:
             break
@@ -529,14 +455,15 @@ def page_rank(
 
     Parallel edges count once and a self-loop is an edge like any other.
     Ranks add up to 1 and each is within ``tolerance`` (relative) of the exact
-    one.  ``vertices(id)`` adds vertices that may lie on no edge."""
+    one.  In a graph so large that rounding moves ranks by more than that, the
+    rounds end once all moves together stop shrinking, with a warning.  ``vertices(id)`` adds vertices that may lie on no edge."""
     written: list[str] = []
-    pairs = _materialize(edges.select("src", "dst").dropna().distinct())
+    pairs = materialize(edges.select("src", "dst").dropna().distinct())
     ids = edge_endpoints(pairs)
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id").dropna()).distinct()
     obs = Observation(f"vertices-{uuid.uuid4().hex[:12]}")
-    ids = _materialize(ids.observe(obs, F.count(F.lit(1)).alias("n")), written)
+    ids = materialize(ids.observe(obs, F.count(F.lit(1)).alias("n")), written)
     n = int(obs.get["n"])
     if not n:
         return ids.select("id", F.lit(0.0).alias("rank"))
@@ -549,15 +476,16 @@ def page_rank(
     jump = (1 - damping) / n
     share = F.when(F.col("out") > 0, F.col("rank") / F.col("out"))
 
-    def store(state: DataFrame) -> tuple[DataFrame, float, float]:
+    def store(state: DataFrame) -> tuple[DataFrame, float, float, float]:
         obs = Observation(f"ranks-{uuid.uuid4().hex[:12]}")
         stuck = F.coalesce(F.sum(F.when(F.col("out") == 0, F.col("rank"))), F.lit(0.0))
-        stored = _store(state.observe(obs, stuck.alias("stuck"), F.max("moved").alias("moved")), None, written)
-        return stored, obs.get["stuck"], obs.get["moved"]
+        moves = (F.max("moved").alias("moved"), F.sum("moved").alias("all_moves"))
+        stored = store_state(state.observe(obs, stuck.alias("stuck"), *moves), None, written)
+        return stored, obs.get["stuck"], obs.get["moved"], obs.get["all_moves"]
 
     prepared = prepare_edges(pairs)
     try:
-        state, stuck, moved = store(start)
+        state, stuck, moved, all_moves = store(start)
         # Every rank is a sum of jumps carried along edges.  Once no rank moves
         # by more than a fraction of a jump, all that is still to come is at
         # most that fraction of each rank.
@@ -567,7 +495,13 @@ def page_rank(
             arriving = F.coalesce("__m", F.lit(0.0)) + F.when(F.col("loop"), share).otherwise(F.lit(0.0))
             rank = F.lit(jump + damping * stuck / n) + damping * arriving
             ranked = state.join(got, "id", "left").select("id", "out", "loop", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("moved"))
-            state, stuck, moved = store(ranked)
+            before = all_moves
+            state, stuck, moved, all_moves = store(ranked)
+            # Each round shrinks the sum of all moves by the damping at least;
+            # what no longer shrinks is rounding.
+            if all_moves > before * (1 + damping) / 2:
+                LOG.warning("ranks still move by up to %g, a share of %g of the least rank", moved, moved / jump)
+                break
     finally:
         prepared.release()
     return state.select("id", "rank")
@@ -586,11 +520,11 @@ def triangle_counts(edges: DataFrame, vertices: DataFrame | None = None) -> Data
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id"))
     pairs = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-    pairs = _materialize(pairs.distinct())
-    degrees = _materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree")))
+    pairs = materialize(pairs.distinct())
+    degrees = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree")))
     ends = [degrees.select(F.col("id").alias(end), F.struct("degree", "id").alias(f"{end}_rank")) for end in ("a", "b")]
     ranked = pairs.join(ends[0], "a").join(ends[1], "b")
-    pointed = _materialize(
+    pointed = materialize(
         ranked.select(F.least("a_rank", "b_rank").alias("low"), F.greatest("a_rank", "b_rank").alias("high")).select(
             F.col("low.id").alias("low"), F.col("high.id").alias("high"), F.col("high.degree").alias("high_degree")
         )
@@ -628,20 +562,23 @@ def shortest_paths(
     not a vertex.  Only vertices whose distance dropped relax their edges in
     the next round.  Rounds are capped at the vertex count (a shortest path
     has fewer edges than that); if distances still change then, a negative
-    cycle is reachable and the job fails rather than loop.  ``snapshot_dir``
+    cycle is reachable and the job fails rather than loop; so it does if a
+    reached vertex has an edge below zero to itself.  ``snapshot_dir``
     keeps every round's distances (NULL for not yet reached) as ``f0``..
     and a rerun resumes from the last complete one."""
     e = edges.select(F.col("src"), F.col("dst"), F.col(weight).cast("double").alias("weight"))
-    ids = edge_endpoints(e)
+    sinking = (F.col("src") == F.col("dst")) & (F.col("weight") < 0)
+    loops = Observation(f"loops-{uuid.uuid4().hex[:12]}")
+    ids = edge_endpoints(e.observe(loops, F.count_if(sinking).alias("n")))
     if vertices is not None:
         ids = ids.unionByName(vertices.select("id")).distinct()
     obs = Observation(f"vertices-{uuid.uuid4().hex[:12]}")
-    ids = _materialize(ids.observe(obs, F.count(F.lit(1)).alias("n")))
+    ids = materialize(ids.observe(obs, F.count(F.lit(1)).alias("n")))
     n_vertices = int(obs.get["n"])
     cap = n_vertices if max_rounds is None else max_rounds
     prepared = prepare_edges(e, value="weight")
     written: list[str] = []
-    state, k = _resume(edges.sparkSession, snapshot_dir)
+    state, k = resume(edges.sparkSession, snapshot_dir)
     if state is None:
         if isinstance(source, DataFrame):
             given = source.select("id", F.lit(True).alias("__given")).distinct()
@@ -649,7 +586,7 @@ def shortest_paths(
         else:
             start, is_source = ids, F.col("id") == F.lit(source)
         start = start.select("id", F.when(is_source, F.lit(0.0)).alias("distance"), is_source.alias("changed"))
-        state = _store(start, _round_path(snapshot_dir, 0), written)
+        state = store_state(start, round_path(snapshot_dir, 0), written)
     try:
         pending = not state.where("changed").isEmpty()
         while pending:
@@ -665,10 +602,14 @@ def shortest_paths(
                 F.least("distance", "__m").alias("distance"),
                 F.coalesce(F.col("__m") < F.col("distance"), F.col("__m").isNotNull()).alias("changed"),
             )
-            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k), written)
+            state, n_changed = store_counting(merged, round_path(snapshot_dir, k), written)
             pending = n_changed > 0
     finally:
         prepared.release()
+    if loops.get["n"]:
+        reached = state.where("distance is not null")
+        if not reached.join(e.where(sinking), F.col("id") == F.col("src"), "left_semi").isEmpty():
+            raise RuntimeError("a reached vertex has an edge below zero to itself: negative cycle reachable")
     return state.select("id", F.coalesce(F.col("distance"), F.lit(INFINITY)).alias("distance"))
 
 
@@ -690,13 +631,13 @@ def path_parents(edges: DataFrame, distances: DataFrame, source: int, weight: st
         .join(d_dst, F.col("dst") == F.col("__v"), "inner")
         .where(F.col("__pd") + F.col("__w") == F.col("__vd"))
     )
-    tight = _materialize(tight.select("src", "dst", "__vd", F.lit(1.0).alias("step")))
+    tight = materialize(tight.select("src", "dst", "__vd", F.lit(1.0).alias("step")))
     steps = shortest_paths(tight, source, "step")
     near = steps.select(F.col("id").alias("__p"), F.col("distance").alias("__ps"))
     far = steps.select(F.col("id").alias("__v"), F.col("distance").alias("__vs"))
     closer = tight.join(near, F.col("src") == F.col("__p")).join(far, F.col("dst") == F.col("__v")).where("__ps < __vs")
     # Stored before it is grouped, so that a hub's edges can be split.
-    closer = _materialize(closer.select("src", "dst", "__vd"))
+    closer = materialize(closer.select("src", "dst", "__vd"))
     return closer.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("parent"), F.first("__vd").alias("distance"))
 
 
@@ -720,7 +661,7 @@ def rounds_to_settle(edges: DataFrame, vertices: DataFrame | None = None) -> Dat
     """``(component, vertices, rounds, unreached)`` per connected component:
     the rounds in which its smallest id, passed along directed edges, arrives
     at every vertex it can reach, and the vertices it never reaches."""
-    labels = _materialize(connected_components(edges, vertices))
+    labels = materialize(connected_components(edges, vertices))
     smallest = labels.select(F.col("component").alias("id")).distinct()
     # Edges stay within a component, so a vertex is only reached from its own.
     hops = shortest_paths(edges.select("src", "dst", F.lit(1.0).alias("hop")), smallest, "hop", vertices)
@@ -744,7 +685,7 @@ def triplets(vertices: DataFrame, edges: DataFrame, attr: str = "attr", src: str
     ``src_attr`` and ``dst_attr`` next to every edge column.  Two inner
     joins on unique vertex ids.  The vertices are stored first: only then can
     adaptive execution split the many edges of a hub over several tasks."""
-    vertices = _materialize(vertices.select("id", attr))
+    vertices = materialize(vertices.select("id", attr))
     vs = vertices.select(F.col("id").alias("__sid"), F.col(attr).alias("src_attr"))
     vd = vertices.select(F.col("id").alias("__did"), F.col(attr).alias("dst_attr"))
     t = edges.join(vs, F.col(src) == F.col("__sid"), "inner").join(vd, F.col(dst) == F.col("__did"), "inner")
@@ -754,7 +695,7 @@ def triplets(vertices: DataFrame, edges: DataFrame, attr: str = "attr", src: str
 def iterate_messages(
     vertices: DataFrame,
     edges: DataFrame,
-    send: Callable[[Column, Column], Column],
+    send: Callable[[Column, Column, Column], Column],
     merge: Callable[[Column], Column],
     update: Callable[[Column, Column], Column],
     max_rounds: int | None = None,
@@ -762,34 +703,37 @@ def iterate_messages(
 ) -> DataFrame:
     """General vertex-message iteration.
 
-    ``vertices(id, value)`` and ``edges(src, dst)``.  Each round, every
+    ``vertices(id, value)`` and ``edges(src, dst, ...)``.  Each round, every
     vertex whose value changed in the previous round (all of them in the
-    first) evaluates ``send(src_value, dst_value)`` on its out-edges; a NULL
-    result sends nothing.  Each receiver merges its messages with the
+    first) evaluates ``send(src_value, dst_value, edge)`` on its out-edges,
+    where ``edge["weight"]`` is the edge's column ``weight``; a NULL result
+    sends nothing.  Every edge row sends its own message, parallel edges and
+    self-loops included.  Each receiver merges its messages with the
     aggregate ``merge(msg)`` and sets ``value = update(value, merged)``.
     Rounds run until no message is sent or no value changes, or
     ``max_rounds`` is reached.  Returns ``(id, value)``.  ``snapshot_dir``
     keeps every round as ``f0``.. and a rerun resumes from the last one."""
-    prepared = prepare_edges(edges.select("src", "dst"))
+    named = edges.select("src", "dst", F.struct(*edges.columns).alias("__edge"))
+    prepared = prepare_edges(named, value="__edge", combine=None)
     written: list[str] = []
     try:
-        state, k = _resume(vertices.sparkSession, snapshot_dir, max_rounds)
+        state, k = resume(vertices.sparkSession, snapshot_dir, max_rounds)
         if state is None:
-            state = _store(vertices.select("id", "value", F.lit(True).alias("changed")), _round_path(snapshot_dir, 0), written)
+            state = store_state(vertices.select("id", "value", F.lit(True).alias("changed")), round_path(snapshot_dir, 0), written)
         elif state.where("changed").isEmpty():
             return state.select("id", "value")
         while max_rounds is None or k < max_rounds:
             k += 1
             senders = state.where("changed").select("id", "value")
-            reached = prepared.send(senders, lambda v, _e: v).withColumnRenamed("msg", "__sv")
+            reached = prepared.send(senders, lambda v, e: F.struct(v.alias("value"), e.alias("edge")))
             receivers = state.select(F.col("id").alias("__did"), F.col("value").alias("__dv"))
             trip = reached.join(receivers, F.col("dst") == F.col("__did"), "inner")
-            msgs = trip.select(F.col("dst"), send(F.col("__sv"), F.col("__dv")).alias("__msg")).where(
+            msgs = trip.select(F.col("dst"), send(F.col("msg.value"), F.col("__dv"), F.col("msg.edge")).alias("__msg")).where(
                 F.col("__msg").isNotNull()
             )
             # Stored before they are merged: only then can adaptive execution
             # split the many messages to a hub over several tasks.
-            agg = _materialize(msgs, written).groupBy(F.col("dst").alias("id")).agg(merge(F.col("__msg")).alias("__merged"))
+            agg = materialize(msgs, written).groupBy(F.col("dst").alias("id")).agg(merge(F.col("__msg")).alias("__merged"))
             new_value = F.when(F.col("__merged").isNull(), F.col("value")).otherwise(
                 update(F.col("value"), F.col("__merged"))
             )
@@ -798,7 +742,7 @@ def iterate_messages(
                 new_value.alias("value"),
                 (F.col("__merged").isNotNull() & ~new_value.eqNullSafe(F.col("value"))).alias("changed"),
             )
-            state, n_changed = _store_counting(merged, _round_path(snapshot_dir, k), written)
+            state, n_changed = store_counting(merged, round_path(snapshot_dir, k), written)
             if n_changed == 0:
                 break
         return state.select("id", "value")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tessera.config import fresh_dir, table_path
 from tessera.operators.graph import (
-    commit_folder,
     adjacency_edges,
     bounded_labels,
     component_sizes,
@@ -33,10 +32,10 @@ from tessera.operators.graph import (
     reach_summary,
     rounds_to_settle,
     shortest_paths,
-    snapshot_exists,
     triangle_counts,
     triplets,
 )
+from tessera.operators.states import commit_folder, snapshot_exists
 from tessera.sources.generators import lognormal_graph
 from tessera.sources.sinks import write_key_value, write_lines
 from tessera.sources.text import parse_adjacency, read_adjacency, validate_adjacency
@@ -269,8 +268,8 @@ def min_reach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices = edge_endpoints(e).select("id", F.col("id").alias("value"))
     result = iterate_messages(
         vertices,
-        e,
-        send=lambda src_value, dst_value: F.when(src_value < dst_value, src_value),
+        e.select("src", "dst").distinct(),
+        send=lambda src_value, dst_value, _edge: F.when(src_value < dst_value, src_value),
         merge=F.min,
         update=lambda value, merged: F.least(value, merged),
     )

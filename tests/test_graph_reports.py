@@ -78,6 +78,7 @@ def split_early(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     }
@@ -93,11 +94,19 @@ def test_messages_to_a_hub_are_split_over_tasks(spark, split_early):
     v = spark.range(40_000).selectExpr("id", "xxhash64(id) as value")
     # Each message names the task that made it; the hub counts the tasks.
     tasks = graph.iterate_messages(
-        v, e, send=lambda s, d: F.when(s != d, F.spark_partition_id()).cast("long"), merge=F.count_distinct, update=lambda _, n: n, max_rounds=1
+        v, e, send=lambda s, d, _: F.when(s != d, F.spark_partition_id()).cast("long"), merge=F.count_distinct, update=lambda _, n: n, max_rounds=1
     )
     assert tasks.where("id = 0").first()["value"] > 1
 
 
+def test_links_of_a_hub_are_split_over_tasks(spark, split_early):
+    # The hub has the largest id, so the second step of a round meets it.
+    pairs = spark.range(1, 40_000, numPartitions=8).selectExpr("id as a", "50000L as b")
+    step = graph._star_step(pairs, [])
+    assert len(step.collect()) == 39_999
+    assert "skew=true" in step._jdf.queryExecution().executedPlan().toString()
+
+
 def test_loops_keep_only_their_last_state(spark):
     def states():
         folder = checkpoint_dir(spark).removeprefix("file:")
