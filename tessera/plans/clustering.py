@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.config import table_path
 from tessera.operators.cluster import assign, candidates, cluster_cost, kmeans, read_centroids, usable_points
+from tessera.operators.density import density_clusters
+
+#: Points within this distance are neighbours.
+NEIGHBOUR_RADIUS = 50.0
+#: Neighbours, itself included, that make a point part of a dense group.
+DENSE_NEIGHBOURS = 10
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +63,12 @@ def ten_round_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_cost(pts, kmeans(pts, centroids(spark, data_dir), rounds=10))
 
 
+def dense_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense groups of points, found without a given number or centre, and the
+    stray points between them."""
+    return density_clusters(points(spark, data_dir), NEIGHBOUR_RADIUS, DENSE_NEIGHBOURS)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement over the tables registered as views under their own
 # names; tests compare the job above with it.

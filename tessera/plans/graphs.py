@@ -35,7 +35,9 @@ from tessera.operators.graph import (
     triangle_counts,
     triplets,
 )
+from tessera.operators.reach import neighbourhood_sizes
 from tessera.operators.states import commit_folder, snapshot_exists
+from tessera.operators.structure import core_numbers, spanning_forest, strong_components
 from tessera.sources.generators import lognormal_graph
 from tessera.sources.sinks import write_key_value, write_lines
 from tessera.sources.text import parse_adjacency, read_adjacency, validate_adjacency
@@ -258,6 +260,18 @@ def adjacency_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangle_counts(adjacency_edges(adj), declared_vertices(adj))
 
 
+def strong_adjacency_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vertices that reach each other along the listed directions."""
+    adj = adjacency(spark, data_dir)
+    return strong_components(adjacency_edges(adj), declared_vertices(adj))
+
+
+def adjacency_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each vertex sits in the graph's tightly linked part."""
+    adj = adjacency(spark, data_dir)
+    return core_numbers(adjacency_edges(adj), declared_vertices(adj))
+
+
 # ------------------------------------------------------------ weighted links
 
 
@@ -300,6 +314,24 @@ def link_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_rank_job(link_edges(spark, data_dir), fresh_dir(spark, "link-ranks"))
 
 
+def link_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest links that connect all that the links connect."""
+    return spanning_forest(link_edges(spark, data_dir))
+
+
+def vertex_reach_job(edges: DataFrame, output_path: str) -> DataFrame:
+    """Estimate how many vertices each vertex reaches and how closely, and
+    write 'steps<TAB>pairs' lines: vertex pairs at most that many steps apart."""
+    reach, pairs = neighbourhood_sizes(edges)
+    write_key_value(pairs, output_path, ["steps"], "pairs", order_by=["steps"])
+    return reach
+
+
+def link_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`vertex_reach_job` over ``links``."""
+    return vertex_reach_job(link_edges(spark, data_dir), fresh_dir(spark, "link-reach"))
+
+
 def link_triplets(spark: SparkSession, data_dir: str, source: int = SOURCE_VERTEX) -> DataFrame:
     """Each link with the starting search distance of both ends attached."""
     e = link_edges(spark, data_dir)
