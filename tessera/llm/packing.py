@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.texts import lower_words, per_text, stored, struct
-from tessera.llm.tokens import counter
+from tessera.llm.tokens import count
 
 CAPACITY = 2048
 #: Documents packed together.
@@ -94,6 +94,12 @@ def pack_group(docs: pd.DataFrame, capacity: int) -> list[tuple[int, int, int, i
     return pieces
 
 
+def measure(tokenizer: str, text: bytes) -> tuple[int, int]:
+    """The tokens of a text, and a number it shares with its copies: texts
+    that are equal apart from the case of ASCII letters and white space."""
+    return count(tokenizer, text), xxhash.xxh64_intdigest(b" ".join(lower_words(text))) - (1 << 63)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -107,25 +113,29 @@ def pack_documents(
 
     There is one row for each piece: a document has more than one only if it
     is longer than ``capacity`` tokens.  ``bin`` names the sequence and
-    ``position`` the tokens before the piece in it.  Copies are texts that are
-    equal apart from the case of ASCII letters and white space;
-    ``cluster_col`` names near copies besides, NULL for none.  NULL and
-    empty texts have one piece of no tokens; a NULL source is a source of its
-    own; repeated rows are packed as often as they occur, as copies."""
-
-    def measure(text: bytes) -> tuple[int, int]:
-        normal = xxhash.xxh64_intdigest(b" ".join(lower_words(text)))
-        return counter(tokenizer).count(text), normal - (1 << 63)
-
+    ``position`` the tokens before the piece in it.  Copies are found by
+    :func:`measure`; ``cluster_col`` names near copies besides, NULL for none.
+    NULL and empty texts have one piece of no tokens; a NULL source is a source
+    of its own; repeated rows are packed as often as they occur, as copies.
+    Other columns are ignored, and an empty table gives no rows."""
     measured = docs.select(
         F.col(id_col).alias("id"),
-        F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
+        F.col(source_col).cast("string").alias("source"),
         (F.col(cluster_col) if cluster_col else F.lit(None)).cast("string").alias("cluster"),
-        per_text(measure, struct(n_tokens=T.LongType(), copies=T.LongType()))(F.col(text_col)).alias("m"),
+        per_text(lambda text: measure(tokenizer, text), struct(n_tokens=T.LongType(), copies=T.LongType()))(F.col(text_col)).alias("m"),
     ).select("id", "source", "cluster", "m.*")
-    sizes = stored(measured, "document-sizes")
+    return pack_sizes(measured, capacity).withColumnRenamed("id", id_col)
+
+
+def pack_sizes(sizes: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """:func:`pack_documents` for measured documents ``(id, source, cluster,
+    n_tokens, copies)``."""
+    named = sizes.select("id", F.coalesce("source", F.lit("")).alias("source"), "cluster", "n_tokens", "copies")
+    sizes = stored(named, "document-sizes")
     groups = max(1, math.ceil(sizes.count() / GROUP_DOCS))
-    dealt = sizes.withColumn("group", F.pmod(F.xxhash64("id", "n_tokens", "source"), F.lit(groups)))
+    # Rows that repeat an id are told apart by their place in the stored files.
+    place = F.monotonically_increasing_id()
+    dealt = sizes.withColumn("group", F.pmod(F.xxhash64(place), F.lit(groups)))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "n_tokens", "source"], ignore_index=True)
@@ -135,4 +145,4 @@ def pack_documents(
         return pieces[["id", "first_token", "n_tokens", "bin", "position"]]
 
     schema = f"id {sizes.schema['id'].dataType.simpleString()}, first_token long, n_tokens long, bin string, position long"
-    return dealt.groupBy("group").applyInPandas(pack, schema).withColumnRenamed("id", id_col)
+    return dealt.groupBy("group").applyInPandas(pack, schema)

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.config import fresh_dir, table_path
 from tessera.llm import (
@@ -28,7 +29,7 @@ from tessera.llm import (
     token_records,
     vector_codes,
 )
-from tessera.llm.texts import stored
+from tessera.llm.texts import per_text, stored, struct
 
 #: The end-of-document id in record files.
 END_ID = 2
@@ -114,11 +115,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequence and position of every piece of every document;
     near copies are in different sequences."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    # One pass over the texts finds all that near copies and packing need.
+    measure = per_text(
+        lambda text: (simhash.fingerprint(text, 4), *packing.measure(tokenizer, text)),
+        struct(fp=T.LongType(), n_tokens=T.LongType(), copies=T.LongType()),
+    )
     documents = _table(spark, data_dir, "documents")
-    found = simhash.near_duplicates(documents, shingle_words=4, max_distance=4)
-    clusters = found.groupBy(F.col("doc_id").alias("member")).agg(F.min("component_id").alias("cluster"))
-    clustered = documents.join(clusters, F.col("doc_id") == F.col("member"), "left")
-    return packing.pack_documents(clustered, _tokenizer("byte_bpe_50k.json"), cluster_col="cluster")
+    measured = documents.select(F.col("doc_id").alias("id"), F.col("source").cast("string").alias("source"), measure(F.col("text")).alias("m"))
+    sizes = stored(measured.select("id", "source", "m.*"), "document-measures")
+    classes = simhash.fingerprint_classes(sizes.select("id", "fp"), max_distance=4)
+    clustered = sizes.join(classes, F.col("fp") == F.col("named_fp")).withColumn("cluster", F.col("component_id").cast("string"))
+    return packing.pack_sizes(clustered).withColumnRenamed("id", "doc_id")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,6 +161,21 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     return known.hint("merge").join(asked, (known["key"] == asked["key"]) & close).select("src", "dst")
 
 
+def fingerprint_classes(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``(named_fp, component_id)`` of every fingerprint in ``prints(id, fp)``:
+    the smallest id reachable over links between fingerprints at most
+    ``max_distance`` bits apart."""
+    groups = stored(prints.groupBy("fp").agg(F.min("id").alias("first_id")), "fingerprint-groups")
+    components = connected_components(stored(near_fingerprints(groups.select("fp"), max_distance), "fingerprint-links"))
+    classes = groups.join(components, F.col("fp") == components["id"], "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("class")
+    )
+    # Both sides are stored, so that Spark can split a large class.
+    classes = stored(classes, "fingerprint-classes")
+    smallest = stored(classes.groupBy("class").agg(F.min("first_id").alias("component_id")), "smallest-ids")
+    return classes.join(smallest, "class").select(F.col("fp").alias("named_fp"), "component_id")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -178,14 +193,7 @@ def near_duplicates(
     the two named are ignored; an empty table gives an empty result."""
     pick = per_text(lambda text: (fingerprint(text, shingle_words),), struct(fp=T.LongType()))
     prints = stored(docs.select(F.col(id_col).alias("id"), pick(F.col(text_col))["fp"].alias("fp")), "fingerprints")
-    groups = stored(prints.groupBy("fp").agg(F.min("id").alias("first_id")), "fingerprint-groups")
-    components = connected_components(stored(near_fingerprints(groups.select("fp"), max_distance), "fingerprint-links"))
-    classes = groups.join(components, F.col("fp") == components["id"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("class")
-    )
-    smallest = classes.groupBy("class").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(smallest, "class").select(F.col("fp").alias("named_fp"), "component_id")
-    return prints.join(named, F.col("fp") == F.col("named_fp")).select(
+    return prints.join(fingerprint_classes(prints, max_distance), F.col("fp") == F.col("named_fp")).select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
         "component_id",

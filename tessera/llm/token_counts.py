@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.texts import per_text, struct
-from tessera.llm.tokens import SAFE_BREAK, counter, encode, token_lengths
+from tessera.llm.tokens import SAFE_BREAK, count, encode, token_lengths
 
 PIECE_BYTES = 32_768
 OVERLAP_BYTES = 64
@@ -124,8 +124,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).alias(id_col), F.coalesce(text, F.lit("")).alias("__text"))
     rows = rows.withColumn("n_bytes", F.octet_length("__text").cast("long"))
-    count = per_text(lambda t: (counter(tokenizer).count(t),), struct(n=T.LongType()))
-    short = rows.where(F.col("n_bytes") <= PIECE_BYTES).select(id_col, "n_bytes", count(F.col("__text"))["n"].alias("n_tokens"))
+    counted = per_text(lambda t: (count(tokenizer, t),), struct(n=T.LongType()))
+    short = rows.where(F.col("n_bytes") <= PIECE_BYTES).select(id_col, "n_bytes", counted(F.col("__text"))["n"].alias("n_tokens"))
     long = rows.where(F.col("n_bytes") > PIECE_BYTES).withColumn("__key", F.sha2("__text", 256))
     counts = _count_long(long.select("__key", "__text").dropDuplicates(["__key"]), tokenizer)
     joined = long.select(id_col, "n_bytes", "__key").join(counts, F.col("__key") == F.col("key"))

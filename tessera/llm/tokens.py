@@ -21,12 +21,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: the same tokens alone as in the whole.
 SAFE_BREAK = re.compile(rb"[!-~](?=[\t-\r ])")
 
-_SPACE_AFTER_SPACE = ("  ", "\n ", "\t ", "\r ", "\v ", "\f ")
-_SPACE_AFTER_OTHER = re.compile(r"[^ -~] ")
-_LONGEST_KEPT = 48
+_LONG = 1 << 20
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in the JSON file:
     printable Latin-1 characters for themselves, then U+0100 upwards."""
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -42,7 +40,7 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
     if spec["model"]["type"] != "BPE" or (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel":
         raise ValueError(f"{path} is not a byte-level BPE tokenizer")
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    symbols = _byte_symbols()
+    symbols = byte_symbols()
     ranks = {bytes(symbols[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
@@ -65,45 +63,9 @@ def encode(path: str, text: bytes) -> np.ndarray:
     return byte_encoding(path).encode_to_numpy(text.decode("utf-8", "replace"), allowed_special="all")
 
 
-class TokenCounter:
-    """Counts the tokens of texts, remembering the counts of frequent words.
-
-    A text in which every space follows a visible character falls apart at
-    its spaces into pieces that tokenize independently (see SAFE_BREAK), so
-    counts of pieces add up.  Other texts are encoded as a whole."""
-
-    def __init__(self, path: str, kept: int = 400_000):
-        self.encoding = byte_encoding(path)
-        self.kept = kept
-        self.counts: dict[str, int] = {}
-
-    def _encoded(self, text: str) -> int:
-        return len(self.encoding.encode_to_numpy(text, allowed_special="all"))
-
-    def count(self, text: bytes) -> int:
-        s = text.decode("utf-8", "replace")
-        if any(x in s for x in _SPACE_AFTER_SPACE) or not s.isascii() and _space_after_blank(s):
-            return self._encoded(s)
-        first, *rest = s.split(" ")
-        counts = self.counts
-        found = list(map(counts.get, rest))
-        if None in found:
-            if len(counts) > self.kept:
-                counts.clear()
-            for i, n in enumerate(found):
-                if n is None:
-                    piece = rest[i]
-                    found[i] = n = self._encoded(" " + piece)
-                    if len(piece) <= _LONGEST_KEPT:
-                        counts[piece] = n
-        return self._encoded(first) + sum(found)
-
-
-def _space_after_blank(s: str) -> bool:
-    return any(m.group()[0].isspace() for m in _SPACE_AFTER_OTHER.finditer(s))
-
-
-@lru_cache(maxsize=2)
-def counter(path: str) -> TokenCounter:
-    """This worker's counter for a tokenizer file."""
-    return TokenCounter(path)
+def count(path: str, text: bytes) -> int:
+    """The number of tokens of a text; special strings in it are one each."""
+    encoding, s = byte_encoding(path), text.decode("utf-8", "replace")
+    # A list is made faster than an array, but takes ten times its memory.
+    encoded = encoding.encode if len(s) < _LONG else encoding.encode_to_numpy
+    return len(encoded(s, allowed_special="all"))
