@@ -14,9 +14,11 @@ never named by the index.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct as binary
+import unicodedata
 import uuid
 import zlib
 from array import array
@@ -24,21 +26,35 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_KEPT_WORDS = 1_000_000
-_LONGEST_KEPT = 48
+from tessera.llm.tokens import byte_symbols
+
+#: Stands for the end of a word in tokens and in the text given to the merges.
+_END = "\x01"
+#: Texts of other characters, some of which the tokenizer's own tables class
+#: differently or don't know yet, and texts with special tokens are encoded by
+#: the tokenizers library.
+_KNOWN = regex.compile(
+    r"[\0\x02-\u0530\u0590-\u06FF\u0900-\u0BFF\u0E00-\u0E7F\u1E00-\u206F\u20A0-\u20BF"
+    r"\u2100-\u214F\u2190-\u23FF\u2500-\u27BF\u3000-\u312F\u4E00-\u9FA5\uAC00-\uD7A3\uFF00-\uFFEF]*"
+)
+#: Bytes of a text that are encoded together; they end at white space.
+_BLOCK = 1 << 20
+_GAP = re.compile(rb"[\t-\r ]")
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space.
+    """Encodes texts with a word-level BPE tokenizer file.
 
-    For such a tokenizer no token crosses white space, so ids of words join
-    to the ids of the text, and those of frequent words are remembered."""
+    The merges run in ``tiktoken``, where a word's end is a character like any
+    other; that gives the same ids in a fraction of the time."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,20 +63,35 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.packer = {2: "H", 4: "I"}[self.width]
-        self.ids: dict[bytes, bytes] = {}
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        suffix, symbols, ranks = spec["model"]["end_of_word_suffix"], byte_symbols(), {}
+        (split,) = (x["pattern"]["Regex"] for x in spec["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
+        self.words = regex.compile(split)
+        for token, number in spec["model"]["vocab"].items():
+            if token not in self.special:
+                word = token.removesuffix(suffix)
+                ranks[bytes(symbols[c] for c in word) + _END.encode() * (word != token)] = number
+        self.merges = tiktoken.Encoding(path, pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
+
+    def _ids(self, text: str) -> list[int]:
+        if not _KNOWN.fullmatch(text) or any(token in text for token in self.special):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        # The tokenizer lower-cases each character alone, which makes a
+        # difference for the Greek sigma only.
+        words = self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        return self.merges.encode_ordinary(_END.join([*words, ""]))
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a text as integers of ``width`` bytes."""
-        words = text.split()
-        found = list(map(self.ids.get, words))
-        if None in found:
-            if len(self.ids) > _KEPT_WORDS:
-                self.ids.clear()
-            new = list({words[i] for i, ids in enumerate(found) if ids is None})
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            packed = {w: array(self.packer, e.ids).tobytes() for w, e in zip(new, encoded)}
-            found = [packed[w] if ids is None else ids for w, ids in zip(words, found)]
-            self.ids.update((w, ids) for w, ids in packed.items() if len(w) <= _LONGEST_KEPT)
+        """The ids of a text as integers of ``width`` bytes.  No token crosses
+        white space, so long texts are encoded in blocks."""
+        found, at = [], 0
+        while at < len(text):
+            gap = _GAP.search(text, at + _BLOCK)
+            end = gap.end() if gap else len(text)
+            found.append(array(self.packer, self._ids(text[at:end].decode("utf-8", "replace"))).tobytes())
+            at = end
         return b"".join(found)
 
 

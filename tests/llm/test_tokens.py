@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm import chunked_bpe, token_counts, token_records
-from tessera.llm.tokens import TokenCounter
+from tessera.llm.tokens import count
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -34,13 +34,24 @@ def docs(spark, plain):
     return spark.createDataFrame(rows, "doc_id long, text string, n_tokens int, key string")
 
 
-def test_counter_and_chunks_equal_the_tokenizer(plain):
-    counter, chunked = TokenCounter(BYTE_BPE, kept=50), chunked_bpe.ChunkEncoder(BYTE_BPE, kept_tokens=5000)
+def test_counts_and_chunks_equal_the_tokenizer(plain):
+    chunked = chunked_bpe.ChunkEncoder(BYTE_BPE, kept_tokens=5000)
     for text, ids in zip(plain[0], plain[1]):
-        assert counter.count(text.encode()) == len(ids)
+        assert count(BYTE_BPE, text.encode()) == len(ids)
         assert chunked.encode(text.encode()).tolist() == ids
 
 
+def test_word_ids_equal_the_tokenizer_for_every_character(plain, monkeypatch):
+    monkeypatch.setattr(token_records, "_BLOCK", 5000)
+    encoder, tokenizer = token_records.WordEncoder(WORD_BPE), Tokenizer.from_file(WORD_BPE)
+    # Made-up words: each character in a word, beside symbols and with an accent.
+    characters = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000]
+    texts = [f"a{c}b .{c}, 'S{c}\u0301 {c}" for c in characters] + ["ΟΔΟΣ Σ", "it'sad I'LL", "x<|endoftext|>y", "\x01"]
+    texts += [" ".join(texts[i : i + 97]) for i in range(0, 0x3000, 97)] + plain[0]
+    for text, expected in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == expected.ids, ascii(text[:50])
+
+
 def test_cuts_depend_on_nearby_bytes_only():
     random.seed(2)
     shared = random.randbytes(60_000)
