@@ -26,8 +26,9 @@ from tessera.llm.texts import LOWER_ASCII, per_text, stored, struct
 
 #: Features are counted in this many hash buckets, which bounds the model.
 BUCKETS = 1 << 18
-#: Words count by their first bytes, which joins their inflected forms.
-STEM_BYTES = 6
+#: Long words count by their first characters too, which joins their inflected
+#: forms.
+STEM_CHARACTERS = 6
 #: Documents are counted by whether they have a feature at least so often.
 TIMES = (1, 2, 4, 16)
 #: Share of the features taken as evidence that may be there by chance.
@@ -44,15 +45,16 @@ _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWER_A
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
     """Buckets and counts of a text's features, and its number of words.
 
-    Features are word stems, runs of symbols, words that repeat the word
-    before, and the words of a text that is mostly in capitals."""
-    words = text.translate(_LETTERS_ONLY).split()
-    found = Counter([w[:STEM_BYTES] for w in words])
-    found.update(b"\0" + run[-3:] for run in _SYMBOLS.findall(text))
-    found[b"\0repeat"] = sum(map(eq, words, words[1:]))
+    Features are words, stems of long words, runs of symbols, words that repeat
+    the word before, and the words of a text that is mostly in capitals."""
+    words = text.translate(_LETTERS_ONLY).decode("utf-8", "replace").split()
+    found = Counter(words)
+    found.update(["\0stem" + w[:STEM_CHARACTERS] for w in words if len(w) > STEM_CHARACTERS])
+    found.update("\0" + run[-3:].decode() for run in _SYMBOLS.findall(text))
+    found["\0repeat"] = sum(map(eq, words, words[1:]))
     if 2 * (len(text) - len(text.translate(None, _UPPER))) > len(text):
-        found[b"\0capitals"] = len(words)
-    buckets = np.fromiter((zlib.crc32(w) % BUCKETS for w in found), np.int64, len(found))
+        found["\0capitals"] = len(words)
+    buckets = np.fromiter((zlib.crc32(w.encode()) % BUCKETS for w in found), np.int64, len(found))
     return buckets, np.fromiter(found.values(), np.int64, len(found)), len(words)
 
 
@@ -177,15 +179,16 @@ def _posterior(evidence: Column, rate: Column | float) -> Column:
     return 1 / (1 + F.exp(-F.greatest(F.lit(-500.0), evidence + _logit(prior))))
 
 
-def _strength(sites: DataFrame, target: str, rate: float) -> float:
-    """How many documents the rate one level up is worth.
+def _strength(sites: DataFrame, target: str, rate: float, above: Column | float) -> float:
+    """How many documents the rate one level up (``above``) is worth, where
+    ``rate`` is that of all documents.
 
     By the method of moments: the more the sites' rates vary beyond what
     chance explains, the less they are shrunk."""
     mean = F.col(target) / F.col("n")
     row = sites.agg(
         F.sum("n").alias("n"),
-        F.sum(F.col("n") * F.pow(mean - rate, F.lit(2))).alias("spread"),
+        F.sum(F.col("n") * F.pow(mean - above, F.lit(2))).alias("spread"),
         F.count(F.lit(1)).alias("sites"),
         F.sum(F.col("n") * F.col("n")).alias("squares"),
     ).first()
@@ -205,13 +208,16 @@ def site_rates(evidence: DataFrame, rates: tuple[float, float]) -> DataFrame:
     )
     paths = stored(paths, "site-counts")
     hosts = paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("n", *TARGETS)))
-    host_rate, path_rate = [], []
+    above = [F.col("host").alias("__host")]
     for target, rate in zip(TARGETS, rates):
-        k = _strength(hosts, target, rate)
-        host_rate.append(((F.col(target) + k * rate) / (F.col("n") + k)).alias(f"host_{target}"))
+        k = _strength(hosts, target, rate, rate)
+        above.append(((F.col(target) + k * rate) / (F.col("n") + k)).alias(f"host_{target}"))
+    joined = stored(paths.join(hosts.select(*above), F.col("host").eqNullSafe(F.col("__host"))), "path-counts")
+    path_rate = []
+    for target, rate in zip(TARGETS, rates):
+        k = _strength(joined, target, rate, F.col(f"host_{target}"))
         path_rate.append(((F.col(target) + k * F.col(f"host_{target}")) / (F.col("n") + k)).alias(target))
-    above = hosts.select(F.col("host").alias("__host"), *host_rate)
-    return paths.join(above, F.col("host").eqNullSafe(F.col("__host"))).select("host", "path", *path_rate)
+    return joined.select("host", "path", *path_rate)
 
 
 def judge_quality(
