@@ -292,7 +292,7 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
+def table_versions(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
     """Number, batch and data folder of every committed version."""
     root, fs = _fs(spark, table)
     if not fs.exists(root):
@@ -307,7 +307,7 @@ def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
     return sorted(found)
 
 
-def _commit_version(spark: SparkSession, table: str, number: int, batch_id: str, folder: str) -> bool:
+def commit_version(spark: SparkSession, table: str, number: int, batch_id: str, folder: str) -> bool:
     """Make a written folder version ``number``; False if that number is taken.
 
     A version is a small file that names its batch and folder.  It is renamed
@@ -330,7 +330,7 @@ def _commit_version(spark: SparkSession, table: str, number: int, batch_id: str,
 
 def read_histogram_table(spark: SparkSession, table: str) -> DataFrame:
     """Current contents of a stored histogram table (empty if new)."""
-    versions = _versions(spark, table)
+    versions = table_versions(spark, table)
     if not versions:
         return spark.createDataFrame([], "channel SMALLINT, intensity SMALLINT, count BIGINT")
     return spark.read.parquet(f"{table.rstrip('/')}/{versions[-1][2]}")
@@ -348,13 +348,13 @@ def upsert_histogram(spark: SparkSession, table: str, batch: DataFrame, batch_id
         raise ValueError("batch ids are letters, digits and underscores")
     table = table.rstrip("/")
     while True:
-        versions = _versions(spark, table)
+        versions = table_versions(spark, table)
         if any(merged == batch_id for _, merged, _ in versions):
             return read_histogram_table(spark, table)
         stored = [spark.read.parquet(f"{table}/{folder}") for _, _, folder in versions[-1:]]
         folder = f"data-{uuid.uuid4().hex}"
         merge_histograms(*stored, batch).write.parquet(f"{table}/{folder}")
-        if _commit_version(spark, table, versions[-1][0] + 1 if versions else 1, batch_id, folder):
+        if commit_version(spark, table, versions[-1][0] + 1 if versions else 1, batch_id, folder):
             return spark.read.parquet(f"{table}/{folder}")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import fresh_dir, table_path
+from tessera.operators.people import merge_people
 from tessera.operators.relational import employee_department, equi_join, group_rows, headcount, unmatched
 from tessera.sources.sinks import write_delimited, write_lines
 from tessera.sources.tables import create_text_table, drop_table, load_table
@@ -108,6 +109,11 @@ def unmatched_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched(employees(spark, data_dir), departments(spark, data_dir), "dno")
 
 
+def unique_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person among the employee records, however spelled."""
+    return merge_people(employees(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their own
 # names; tests compare the jobs above with them.

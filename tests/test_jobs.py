@@ -61,16 +61,16 @@ def test_text_table_jobs(spark, scratch):
 
 
 def test_merges_from_the_same_version_keep_both_batches(spark, scratch, monkeypatch):
-    table, commit = f"{scratch}/shared", histograms._commit_version
+    table, commit = f"{scratch}/shared", histograms.commit_version
     batches = [spark.createDataFrame([(1, 7, n)], "channel smallint, intensity smallint, count long") for n in (1, 10, 100)]
     upsert_histogram(spark, table, batches[0], "first")
 
     def overtaken(*args):
-        monkeypatch.setattr(histograms, "_commit_version", commit)
+        monkeypatch.setattr(histograms, "commit_version", commit)
         upsert_histogram(spark, table, batches[1], "faster")
         return commit(*args)
 
-    monkeypatch.setattr(histograms, "_commit_version", overtaken)
+    monkeypatch.setattr(histograms, "commit_version", overtaken)
     upsert_histogram(spark, table, batches[2], "slower")
     assert [tuple(r) for r in read_histogram_table(spark, table).collect()] == [(1, 7, 111)]
 
