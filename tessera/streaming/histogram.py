@@ -52,7 +52,9 @@ def latest_histogram(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output.rstrip('/')}/batch={versions[-1]}")
 
 
-def _publisher(output: str):
+def publisher(output: str):
+    """A function that publishes the table of a batch as a version of its own."""
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{output.rstrip('/')}/batch={batch_id}"
@@ -88,7 +90,7 @@ def run_color_histogram_stream(
     query = (
         color_histogram(pixels)
         .writeStream.outputMode("complete")
-        .foreachBatch(_publisher(output))
+        .foreachBatch(publisher(output))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,7 +1,9 @@
 import os
 
+from tessera.operators.graph import adjacency_edges, connected_components
 from tessera.operators.histogram import color_histogram
-from tessera.sources.text import parse_delimited, read_lines
+from tessera.sources.text import parse_delimited, read_adjacency, read_lines
+from tessera.streaming.components import run_components_stream
 from tessera.streaming.histogram import published_versions, run_color_histogram_stream
 from tessera.streaming.join import run_employee_department_stream
 
@@ -54,3 +56,16 @@ def test_join_stream_is_exactly_once(spark, scratch):
     assert as_set(second) == sorted([("x", "A", 1), ("x", "B", 1), ("x", "A", 1), ("x", "B", 1), ("z", "C", 2)], key=str)
     third = run_employee_department_stream(spark, os.path.join(src, "*"), schema, deps, out, ckpt)
     assert third.count() == 5
+
+
+def test_components_follow_arriving_edges(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, name) for name in ("lines", "components", "marks"))
+    files = ["5,6\n9\n8,7,\n", "6,7\r\n5,6\n20,21\n", "21,3,3\n-4,9\n"]
+    for i, text in enumerate(files):
+        write_file(src, f"{i}.txt", text)
+        found = run_components_stream(spark, src, out, ckpt)
+        lines = read_adjacency(spark, src)
+        assert as_set(found) == as_set(connected_components(adjacency_edges(lines), lines))
+    assert dict(as_set(found)) == {5: 5, 6: 5, 7: 5, 8: 5, 9: -4, -4: -4, 20: 3, 21: 3, 3: 3}
+    assert as_set(run_components_stream(spark, src, out, ckpt)) == as_set(found)
+    assert as_set(run_components_stream(spark, src, f"{out}2", f"{ckpt}2", files_per_batch=1)) == as_set(found)
