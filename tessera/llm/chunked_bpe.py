@@ -149,7 +149,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
 
     ``tokenizer`` is the path of a byte-level BPE file that every worker can
     read.  NULL and empty texts have an empty array; repeated rows are
-    returned as often as they occur; other columns are ignored."""
+    returned as often as they occur; other columns are ignored, and an empty
+    table gives no rows."""
     rows = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("__text"))
     ids = per_text(lambda t: (chunk_encoder(tokenizer).encode(t),), struct(ids=T.ArrayType(T.IntegerType())))
     return by_shared_chunks(rows, "__text").select(id_col, ids(F.col("__text"))["ids"].alias("ids"))

@@ -361,7 +361,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     scored: the words, one space between them and the end.  NULL texts
     count as empty and a NULL in ``learn`` as false; repeated rows are learned
     from and returned as often as they occur.  Without any training rows all
-    bytes are equally likely."""
+    bytes are equally likely.  Other columns are ignored, and an empty table
+    gives no rows."""
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))

@@ -121,7 +121,8 @@ def failure_bits(measured: Column) -> Column:
 
 def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ledger: id, all measurements and ``failed``, one row for each row
-    of ``docs``.  A NULL text counts as empty.  Other columns are ignored."""
+    of ``docs``.  A NULL text counts as empty.  Other columns are ignored, and
+    an empty table gives an empty ledger."""
     measured = docs.select(F.col(id_col).alias(id_col), per_text(measure, MEASURES)(F.col(text_col)).alias("__m"))
     return measured.select(id_col, "__m.*", failure_bits(F.col("__m")).alias("failed"))
 

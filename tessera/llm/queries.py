@@ -52,13 +52,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements and failed rules of every document, and whether the
-    standard policy keeps it."""
-    ledger = quality_rules.rule_ledger(_table(spark, data_dir, "documents"))
+    standard policy keeps it.  Policies read the stored ledger, not the texts."""
+    ledger = stored(quality_rules.rule_ledger(_table(spark, data_dir, "documents")), "rule-ledger")
     return ledger.withColumn("base_failed", ~quality_rules.passes(quality_rules.BASE)).withColumn(
         "kept", quality_rules.passes(quality_rules.STANDARD)
     )
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rule of the standard policy, the documents that fail it and
+    those that would be kept without it."""
+    return quality_rules.ablation(document_rule_ledger(spark, data_dir), quality_rules.STANDARD)
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a fifth of the ids is held out from
     learning."""

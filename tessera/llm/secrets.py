@@ -166,7 +166,8 @@ def scan_secrets(
 
     ``docs`` may hold any number of versions of a path, each its own row.
     NULL and empty texts have no findings.  Repeated rows are returned as
-    often as they occur; other columns are ignored."""
+    often as they occur; other columns are ignored, and an empty table gives no
+    rows."""
     found = find_secrets(docs, ledger_path, rules, text_col).withColumnRenamed("blob", "__blob")
     paths = docs.select(F.col(id_col).alias(id_col), F.sha2(F.col(text_col), 256).alias("blob"))
     nothing = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")

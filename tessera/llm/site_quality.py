@@ -234,7 +234,8 @@ def judge_quality(
 
     ``labels(id, quality, toxic)`` marks some documents with 0 or 1; rows with
     a NULL are not learned from.  A NULL text counts as empty; a NULL host or
-    path is a site of its own.  Every row is returned, in the way it came."""
+    path is a site of its own.  Every row is returned, in the way it came; an
+    empty table gives no rows."""
     marks = labels.select(
         F.col(id_col).alias("__id"), (1 - F.col("quality")).cast("int").alias("low"), F.col("toxic").cast("int").alias("toxic")
     ).where("low in (0, 1) and toxic in (0, 1)")

@@ -120,7 +120,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     ``tokenizer`` is the path of a byte-level BPE file that every worker can
     read.  Special strings in a text count as one token.  NULL and empty
     texts have none.  Repeated rows are returned as often as they occur; a
-    long text that occurs in several rows is encoded once."""
+    long text that occurs in several rows is encoded once.  Other columns are
+    ignored, and an empty table gives no rows."""
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).alias(id_col), F.coalesce(text, F.lit("")).alias("__text"))
     rows = rows.withColumn("n_bytes", F.octet_length("__text").cast("long"))

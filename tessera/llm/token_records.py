@@ -143,8 +143,10 @@ def write_token_records(
 
     ``folder`` must be new and reachable by all executors.  Index rows
     ``(id, part, file, at, length, first, n_tokens)`` are written to
-    ``folder/index``; ``first`` is the number of ids before it in its file.  NULL texts count as empty, rows with a NULL id come
-    first, and rows that repeat an id follow each other in no set order."""
+    ``folder/index``; ``first`` is the number of ids before it in its file.
+    NULL texts count as empty, rows with a NULL id come first, and rows that
+    repeat an id follow each other in no set order.  Other columns are ignored,
+    and an empty table gives an empty index."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("__text"))
     width = word_encoder(tokenizer).width

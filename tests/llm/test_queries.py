@@ -15,6 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tessera.llm import queries
+from tessera.llm.quality_rules import RULES
 
 # Made-up credentials and texts.
 SECRETS = ['password = "hunter2hunter2"', "API_KEY: x1", "token=abcdefgh.Z", "AKIA" + "Q7" * 9, "AKIASHORT", "0123456789abcdef" * 2, "secret:" + "0a" * 20]
@@ -82,6 +83,14 @@ def test_rules(spark, table):
     assert result(spark, queries.document_rule_ledger, table, "doc_id", *columns) == sorted((i, *plain(t)) for i, t in table[1])
 
 
+def test_ablations(spark, table):
+    failed = [{n for n in range(len(RULES)) if r.failed >> n & 1} for r in queries.document_rule_ledger(spark, table[0]).collect()]
+    expected = {name: (sum(n in f for f in failed), sum(f == {n} for f in failed)) for n, (name, _) in enumerate(RULES)}
+    found = {r.rule: (r.failing, r.only_this) for r in queries.rule_ablations(spark, table[0]).collect()}
+    assert found == {name: counts for name, counts in expected.items() if name in found}
+    assert all(failing == 0 for name, (failing, _) in expected.items() if name not in found)
+
+
 def test_likelihoods(spark, table):
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i, _ in table[1]}
     tokens = [(i, [*words(lower(t)), None]) for i, t in table[1]]
