@@ -54,9 +54,15 @@ def _linked_cells(cores: DataFrame, cells: DataFrame, radius: float, side: float
     little work, and else split into boxes a quarter as wide."""
     limit = radius * radius
     near_cells = cells.select("cell", "cx", "cy", _offsets(half=True).alias("step")).select(
-        F.col("cell").alias("a"), F.col("cx").alias("ax"), F.col("cy").alias("ay"), (F.col("cx") + F.col("step.dx")).alias("cx"), (F.col("cy") + F.col("step.dy")).alias("cy")
+        F.col("cell").alias("a"),
+        F.col("cx").alias("ax"),
+        F.col("cy").alias("ay"),
+        (F.col("cx") + F.col("step.dx")).alias("cx"),
+        (F.col("cy") + F.col("step.dy")).alias("cy"),
+    )
+    pairs = near_cells.join(cells, ["cx", "cy"]).select(
+        "a", "ax", "ay", F.col("cell").alias("b"), F.col("cx").alias("bx"), F.col("cy").alias("by")
     )
-    pairs = near_cells.join(cells, ["cx", "cy"]).select("a", "ax", "ay", F.col("cell").alias("b"), F.col("cx").alias("bx"), F.col("cy").alias("by"))
     pairs = pairs.select("a", "b", *(F.shiftright(c, 2).alias(c) for c in ("ax", "ay", "bx", "by")))
     ends, sides = ("a", "b"), ("x", "y")
     links, level = [], 0
@@ -66,7 +72,9 @@ def _linked_cells(cores: DataFrame, cells: DataFrame, radius: float, side: float
         boxes = materialize(boxed.groupBy("cell", "bx", "by").agg(F.count(F.lit(1)).alias("n"), *extent))
         for end in ends:
             box = boxes.select(
-                F.col("cell").alias(end), *(F.shiftright(f"b{c}", 2).alias(f"{end}{c}") for c in sides), F.struct("bx", "by", "n", *(f"{name}_{c}" for name in ("low", "high") for c in sides)).alias(f"box_{end}")
+                F.col("cell").alias(end),
+                *(F.shiftright(f"b{c}", 2).alias(f"{end}{c}") for c in sides),
+                F.struct("bx", "by", "n", *(f"{name}_{c}" for name in ("low", "high") for c in sides)).alias(f"box_{end}"),
             )
             pairs = pairs.join(box, [end, f"{end}x", f"{end}y"])
         gaps = [[F.col(f"box_{p}.low_{c}") - F.col(f"box_{q}.high_{c}") for p, q in (ends, ends[::-1])] for c in sides]
@@ -75,13 +83,15 @@ def _linked_cells(cores: DataFrame, cells: DataFrame, radius: float, side: float
         compared = materialize(pairs.where(nearest <= limit).select("a", "b", "box_a", "box_b", (farthest <= limit).alias("sure")))
         sure = compared.where("sure").select("a", "b").distinct()
         rest = materialize(compared.join(sure, ["a", "b"], "left_anti").withColumn("work", F.col("box_a.n") * F.col("box_b.n")))
-        few = rest.where(F.col("work") <= FEW_PAIRS).select("a", "b", *(F.col(f"box_{end}.b{c}").alias(f"{end}{c}") for end in ends for c in sides))
+        places = [F.col(f"box_{end}.b{c}").alias(f"{end}{c}") for end in ends for c in sides]
+        few = rest.where(F.col("work") <= FEW_PAIRS).select("a", "b", *places)
         for end in ends:
-            spot = boxed.select(F.col("cell").alias(end), *(F.col(f"b{c}").alias(f"{end}{c}") for c in sides), F.struct("x", "y").alias(f"spot_{end}"))
+            place = [F.col(f"b{c}").alias(f"{end}{c}") for c in sides]
+            spot = boxed.select(F.col("cell").alias(end), *place, F.struct("x", "y").alias(f"spot_{end}"))
             few = few.join(spot, [end, f"{end}x", f"{end}y"])
         dx, dy = (F.col(f"spot_a.{c}") - F.col(f"spot_b.{c}") for c in sides)
         links += [sure, few.where(dx * dx + dy * dy <= limit).select("a", "b").distinct()]
-        pairs = rest.where(F.col("work") > FEW_PAIRS).select("a", "b", *(F.col(f"box_{end}.b{c}").alias(f"{end}{c}") for end in ends for c in sides))
+        pairs = rest.where(F.col("work") > FEW_PAIRS).select("a", "b", *places)
         if pairs.isEmpty():
             return materialize(reduce(DataFrame.unionByName, links)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
         level += 1
