@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.config import table_path
 from tessera.operators.cluster import assign, candidates, cluster_cost, kmeans, read_centroids, usable_points
 from tessera.operators.density import density_clusters
+from tessera.operators.nearest import nearest_points
 
 #: Points within this distance are neighbours.
 NEIGHBOUR_RADIUS = 50.0
@@ -69,9 +70,14 @@ def dense_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_clusters(points(spark, data_dir), NEIGHBOUR_RADIUS, DENSE_NEIGHBOURS)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other points of every point."""
+    return nearest_points(points(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
-# DuckDB statement over the tables registered as views under their own
-# names; tests compare the job above with it.
+# DuckDB statements over the tables registered as views under their own
+# names; tests compare the jobs above with them.
 
 NEAREST_INITIAL_CENTROID_SQL = """
 SELECT point_id, centroid_id, distance FROM (
@@ -83,3 +89,12 @@ SELECT point_id, centroid_id, distance FROM (
   WHERE p.x IS NOT NULL AND p.y IS NOT NULL)
 WHERE rn = 1
 """
+
+NEAREST_NEIGHBOURS_SQL = """
+WITH p AS (SELECT * FROM plane_points WHERE isfinite(x) AND isfinite(y))
+SELECT point_id, rank, neighbour_id, sqrt(square) AS distance FROM (
+  SELECT a.point_id, b.point_id AS neighbour_id, (b.x - a.x) * (b.x - a.x) + (b.y - a.y) * (b.y - a.y) AS square,
+         CAST(ROW_NUMBER() OVER (PARTITION BY a.point_id ORDER BY (b.x - a.x) * (b.x - a.x) + (b.y - a.y) * (b.y - a.y), b.point_id) AS INTEGER) AS rank
+  FROM p a JOIN p b ON a.point_id <> b.point_id)
+WHERE rank <= 5
+"""

@@ -35,6 +35,7 @@ from tessera.operators.graph import (
     triangle_counts,
     triplets,
 )
+from tessera.operators.neighbourhoods import communities, missing_links
 from tessera.operators.reach import neighbourhood_sizes
 from tessera.operators.states import commit_folder, snapshot_exists
 from tessera.operators.structure import core_numbers, spanning_forest, strong_components
@@ -272,6 +273,19 @@ def adjacency_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     return core_numbers(adjacency_edges(adj), declared_vertices(adj))
 
 
+def adjacency_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vertices that are linked mostly to each other, after ten
+    rounds in which each vertex follows its neighbours' majority."""
+    adj = adjacency(spark, data_dir)
+    return communities(adjacency_edges(adj), declared_vertices(adj))
+
+
+def missing_adjacency_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices that aren't linked although at least half of their neighbours,
+    and no fewer than two, are the same."""
+    return missing_links(adjacency_edges(adjacency(spark, data_dir)))
+
+
 # ------------------------------------------------------------ weighted links
 
 
@@ -513,3 +527,31 @@ SELECT v.id, COALESCE(degree, 0) AS degree, COALESCE(triangles, 0) AS triangles,
        CASE WHEN degree > 1 THEN COALESCE(triangles, 0) / (degree * (degree - 1) / 2) END AS coefficient
 FROM v LEFT JOIN d ON d.id = v.id LEFT JOIN t ON t.id = v.id
 """
+
+# Both directions of every link between different vertices.
+_NEIGHBOURS = f"SELECT src, dst FROM ({_EDGES}) WHERE src <> dst UNION SELECT dst, src FROM ({_EDGES}) WHERE src <> dst"
+
+_COMMUNITY_ROUNDS = ",".join(
+    f"""
+c{k} AS MATERIALIZED (SELECT id, FIRST(community ORDER BY votes DESC, community) AS community FROM (
+  SELECT id, community, COUNT(*) AS votes FROM (
+    SELECT id, community FROM c{k - 1}
+    UNION ALL SELECT e.dst, c.community FROM c{k - 1} c JOIN e ON e.src = c.id) GROUP BY id, community) GROUP BY id)"""
+    for k in range(1, 11)
+)
+COMMUNITIES_SQL = f"""
+WITH adj AS ({_ADJACENCY}), e AS MATERIALIZED ({_NEIGHBOURS}),
+c0 AS (SELECT id, id AS community FROM (SELECT id FROM adj UNION SELECT UNNEST(nb) FROM adj)),{_COMMUNITY_ROUNDS}
+SELECT id, community FROM c10
+"""
+
+MISSING_LINKS_SQL = f"""
+WITH adj AS ({_ADJACENCY}), e AS MATERIALIZED ({_NEIGHBOURS}),
+d AS (SELECT src AS id, COUNT(*) AS degree FROM e GROUP BY src),
+p AS (SELECT a.src AS low_id, b.src AS high_id, COUNT(*) AS common
+      FROM e a JOIN e b ON a.dst = b.dst AND a.src < b.src GROUP BY a.src, b.src)
+SELECT low_id, high_id, common, common / (l.degree + h.degree - common) AS similarity
+FROM p JOIN d l ON l.id = low_id JOIN d h ON h.id = high_id
+WHERE common >= 2 AND common / (l.degree + h.degree - common) >= 0.5
+  AND NOT EXISTS (SELECT 1 FROM e WHERE e.src = low_id AND e.dst = high_id)
+"""

@@ -41,6 +41,9 @@ CASES = [
     (graphs.link_triplets, graphs.LINK_TRIPLETS_SQL),
     (graphs.link_reach_summary, graphs.REACH_SUMMARY_SQL),
     (clustering.nearest_initial_centroid, clustering.NEAREST_INITIAL_CENTROID_SQL),
+    (clustering.nearest_neighbours, clustering.NEAREST_NEIGHBOURS_SQL),
+    (graphs.adjacency_communities, graphs.COMMUNITIES_SQL),
+    (graphs.missing_adjacency_links, graphs.MISSING_LINKS_SQL),
     (histograms.pixel_channel_summary, histograms.CHANNEL_SUMMARY_SQL),
     (graphs.label_round_profile, graphs.LABEL_ROUND_PROFILE_SQL),
 ]
