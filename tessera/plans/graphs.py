@@ -37,6 +37,7 @@ from tessera.operators.graph import (
 )
 from tessera.operators.neighbourhoods import communities, missing_links
 from tessera.operators.reach import neighbourhood_sizes
+from tessera.operators.routes import route_loads
 from tessera.operators.states import commit_folder, snapshot_exists
 from tessera.operators.structure import core_numbers, spanning_forest, strong_components
 from tessera.sources.generators import lognormal_graph
@@ -333,6 +334,12 @@ def link_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spanning_forest(link_edges(spark, data_dir))
 
 
+def link_route_loads(spark: SparkSession, data_dir: str, source: int = SOURCE_VERTEX) -> DataFrame:
+    """Bottlenecks: how much of what a vertex sends to all others along the
+    cheapest routes passes through each vertex."""
+    return route_loads(link_edges(spark, data_dir), source)
+
+
 def vertex_reach_job(edges: DataFrame, output_path: str) -> DataFrame:
     """Estimate how many vertices each vertex reaches and how closely, and
     write 'steps<TAB>pairs' lines: vertex pairs at most that many steps apart."""
