@@ -96,7 +96,8 @@ def nearest_points(points: DataFrame, neighbours: int = 5) -> DataFrame:
     for, each point gets them all.  ``point_id`` must be unique.
 
     However many points share a spot, only one more than asked for of them can
-    be anyone's neighbours, so a spot is one row."""
+    be anyone's neighbours, so a spot is one row.  Different spots that even
+    ``MOST_HALVINGS`` halvings leave in one box are compared in one task."""
     usable = points.select("point_id", *((F.col(c) + 0.0).alias(c) for c in SIDES)).where(
         "abs(x) < double('infinity') and abs(y) < double('infinity')"
     )
