@@ -14,9 +14,11 @@ k rows, with map-side partial sums, so only k rows per task are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,27 +94,43 @@ def assign(points: DataFrame, centers: Sequence[Centroid]) -> DataFrame:
     return with_nearest(points, centers, "distance", "centroid_id").select("point_id", "centroid_id", "distance")
 
 
+def _nearest_positions(x: np.ndarray, y: np.ndarray, centers: Sequence[Centroid]) -> np.ndarray:
+    """Where in ``centers`` each point's nearest one is, the first winning ties."""
+    best, at = np.full(len(x), np.nan), np.zeros(len(x), dtype=np.int64)
+    for i, c in enumerate(centers):
+        dx, dy = x - c.x, y - c.y
+        distance = dx * dx + dy * dy
+        # As in SQL, NaN is farther than any number.
+        closer = (distance < best) | (np.isnan(best) & ~np.isnan(distance))
+        best[closer], at[closer] = distance[closer], i
+    return at
+
+
 def _round_stats(points: DataFrame, centers: Sequence[Centroid], previous: Sequence[Centroid] | None):
     """Per-centroid coordinate sums and sizes for the assignment to
-    ``centers``, plus how many points changed centroid against ``previous``."""
-    arr, _, cid = _nearest_exprs(centers, "now")
-    if previous is None:
-        staged = points.select("x", "y", arr)
-        changed = F.lit(1)
-    else:
-        parr, _, pcid = _nearest_exprs(previous, "before")
-        staged = points.select("x", "y", arr, parr)
-        changed = (cid != pcid).cast("int")
-    rows = (
-        staged.groupBy(cid.alias("cid"))
-        .agg(
-            F.sum("x").alias("sx"),
-            F.sum("y").alias("sy"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum(changed).alias("chg"),
-        )
-        .collect()
-    )
+    ``centers``, plus how many points changed centroid against ``previous``.
+
+    Each task adds up its own points in arrays, so that a round costs little
+    more than reading them."""
+    if not centers:
+        raise ValueError("no centroids")
+    now, before = (sorted(c or (), key=lambda c: c.centroid_id) for c in (centers, previous))
+    ids = np.array([c.centroid_id for c in now], dtype=np.int64)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, len(ids)))
+        for batch in batches:
+            x, y = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y"))
+            with np.errstate(all="ignore"):
+                at = _nearest_positions(x, y, now)
+                moved = ids[at] != ids[_nearest_positions(x, y, before)] if before else np.ones(len(x))
+                sums += [np.bincount(at, of, len(ids)) for of in (x, y, np.ones(len(x)), moved)]
+        used = np.flatnonzero(sums[2])
+        columns = [ids[used], *sums[:2, used], *sums[2:, used].astype(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["cid", "sx", "sy", "n", "chg"])
+
+    parts = points.select("x", "y").mapInArrow(summed, "cid BIGINT, sx DOUBLE, sy DOUBLE, n BIGINT, chg BIGINT")
+    rows = parts.groupBy("cid").agg(*(F.sum(c).alias(c) for c in ("sx", "sy", "n", "chg"))).collect()
     return {int(r["cid"]): r for r in rows}
 
 

@@ -1,8 +1,9 @@
+import math
 import random
 
 import numpy as np
 
-from tessera.operators.cluster import Centroid, assign, candidates, kmeans
+from tessera.operators.cluster import Centroid, _nearest_positions, assign, candidates, kmeans
 
 POINTS = "point_id BIGINT, x DOUBLE, y DOUBLE"
 CENTROIDS = "centroid_id BIGINT, x DOUBLE, y DOUBLE"
@@ -77,3 +78,9 @@ def test_changes_of_each_round_until_none(spark):
     points = spark.createDataFrame([(i, float(x), 0.0) for i, x in enumerate((0, 1, 10, 11))], "point_id long, x double, y double")
     start = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0)], "centroid_id long, x double, y double")
     assert kmeans(points, start, rounds=None).changes == (4, 1, 0)
+
+
+def test_nearest_positions_order_as_sql_does():
+    centers = [Centroid(0, math.inf, 0.0), Centroid(1, 4.0, 0.0), Centroid(2, 0.0, 0.0), Centroid(3, 4.0, 0.0)]
+    x = np.array([4.0, 2.0, -1.0, math.inf, math.nan])
+    assert _nearest_positions(x, np.zeros(5), centers).tolist() == [1, 1, 2, 1, 0]
