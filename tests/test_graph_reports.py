@@ -116,3 +116,16 @@ def test_loops_keep_only_their_last_state(spark):
     chain = edges(spark, *((i, i + 1) for i in range(12)))
     assert graph.connected_components(chain).where("component != 0").isEmpty()
     assert len(states() - before) == 1
+
+
+def test_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
+    plans, store = [], graph.store_state
+
+    def noting(state, *rest):
+        plans.append(state._jdf.queryExecution().executedPlan().toString())
+        return store(state, *rest)
+
+    monkeypatch.setattr(graph, "store_state", noting)
+    ranks = graph.page_rank(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 3), (4, 1)], "src long, dst long"))
+    assert ranks.count() == 4
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans[1:])
