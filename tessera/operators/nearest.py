@@ -51,25 +51,33 @@ def _box(halvings: int) -> Column:
 
 
 def _box_pairs(pairs: DataFrame, boxes: DataFrame, wanted: int) -> DataFrame:
-    """``(a, b, few)``: the boxes ``b`` that can hold one of the ``wanted``
-    nearest points of a point in ``a``, from such pairs of the boxes that they
-    were split from."""
+    """``(a, b, few, enough)``: the boxes ``b`` that can hold one of the
+    ``wanted`` nearest points of a point in ``a``, from such pairs of the boxes
+    that they were split from.  No such point is farther than the square root
+    of ``enough``, which also holds for all boxes that ``a`` is split into, so
+    most pairs of theirs are dropped before they are dealt out."""
     for end in ("a", "b"):
         pairs = pairs.join(boxes.select(F.col("parent").alias(end), F.col("box").alias(f"box_{end}")), end)
     gaps = [[F.col(f"box_{p}.low_{c}") - F.col(f"box_{q}.high_{c}") for p, q in ("ab", "ba")] for c in SIDES]
     # Rounding keeps order, so no pair of points is nearer or farther apart.
     nearest = sum(F.greatest(F.lit(0.0), *gap) * F.greatest(F.lit(0.0), *gap) for gap in gaps)
     farthest = sum(F.least(*gap) * F.least(*gap) for gap in gaps)
-    pairs = pairs.select("box_a", "box_b", nearest.alias("nearest"), farthest.alias("farthest"))
-    around = Window.partitionBy("box_a")
-    held = F.sum("box_b.points").over(around.orderBy("farthest"))
+    pairs = pairs.withColumn("nearest", nearest).where("enough is null or nearest <= enough").select(
+        *(F.col(f"box_{end}.place").alias(end) for end in ("a", "b")),
+        *(F.col(f"box_{end}.spots").alias(f"spots_{end}") for end in ("a", "b")),
+        F.col("box_b.points").alias("points"),
+        "nearest",
+        farthest.alias("farthest"),
+    )
+    around = Window.partitionBy("a")
+    held = F.sum("points").over(around.orderBy("farthest"))
     pairs = pairs.withColumn("enough", F.when(held >= wanted, F.col("farthest")))
     pairs = pairs.withColumn("enough", F.min("enough").over(around))
     pairs = pairs.where("enough is null or nearest <= enough")
-    work = F.col("box_a.spots") * F.sum("box_b.points").over(around)
-    whole = F.greatest("box_a.spots", F.max("box_b.spots").over(around)) == 1
+    work = F.col("spots_a") * F.sum("points").over(around)
+    whole = F.greatest("spots_a", F.max("spots_b").over(around)) == 1
     few = (work <= FEW_PAIRS * wanted) | whole
-    return pairs.select(F.col("box_a.place").alias("a"), F.col("box_b.place").alias("b"), few.alias("few"))
+    return pairs.select("a", "b", few.alias("few"), "enough")
 
 
 def _compare(pairs: DataFrame, spots: DataFrame, halvings: int, wanted: int) -> DataFrame:
@@ -107,7 +115,7 @@ def nearest_points(points: DataFrame, neighbours: int = 5) -> DataFrame:
     spots = materialize(ids.select("*", *_places(usable)))
 
     whole = F.struct(*(F.lit(0).cast("long").alias(c) for c in SIDES))
-    pairs = usable.sparkSession.range(1).select(whole.alias("a"), whole.alias("b"))
+    pairs = usable.sparkSession.range(1).select(whole.alias("a"), whole.alias("b"), F.lit(None).cast("double").alias("enough"))
     found, parent, halvings = [], 0, FIRST_HALVINGS
     while True:
         extent = [f(c).alias(f"{name}_{c}") for c in SIDES for name, f in (("low", F.min), ("high", F.max))]
@@ -117,7 +125,7 @@ def nearest_points(points: DataFrame, neighbours: int = 5) -> DataFrame:
         compared = materialize(_box_pairs(pairs, boxes, wanted))
         last = halvings == MOST_HALVINGS
         found.append(_compare(compared if last else compared.where("few"), spots, halvings, wanted))
-        pairs = compared.where("not few").select("a", "b")
+        pairs = compared.where("not few").select("a", "b", "enough")
         if last or pairs.isEmpty():
             break
         parent, halvings = halvings, halvings + 1

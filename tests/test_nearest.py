@@ -57,3 +57,13 @@ def test_points_on_one_spot(spark):
 
 def test_no_points(spark):
     assert nearest.nearest_points(spark.createDataFrame([], "point_id long, x double, y double")).count() == 0
+
+
+def test_boxes_are_searched_no_farther_than_known(spark, monkeypatch):
+    given, search = [], nearest._box_pairs
+    monkeypatch.setattr(nearest, "FEW_PAIRS", 10)
+    monkeypatch.setattr(nearest, "_box_pairs", lambda pairs, *rest: given.append(pairs) or search(pairs, *rest))
+    rng = random.Random(5)
+    nearest.nearest_points(table(spark, {i: (rng.gauss(0, 9), rng.gauss(0, 9)) for i in range(600)}), 5)
+    bounds = [pairs.agg(F.max("enough")).first()[0] for pairs in given[1:]]
+    assert len(bounds) > 1 and None not in bounds and bounds == sorted(bounds, reverse=True)
