@@ -51,6 +51,11 @@ def test_strict_fails_the_job(spark, bad):
         df.collect()
 
 
+def test_strict_cuts_each_line_once(spark):
+    df = parse_delimited(lines(spark, ["1,2,3"]), PIXEL, mode="strict")
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_strict_failure_survives_column_pruning(spark):
     df = parse_delimited(lines(spark, ["1,2,3", "1,x,3"]), PIXEL, mode="strict")
     with pytest.raises((Py4JJavaError, PySparkException)):
